@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch import schemas as S
+from paywatch.operators import profiles as Pr
+from paywatch.operators import reports as P
 from paywatch.operators import rules as R
 from paywatch.sources.tables import read_table
 
@@ -76,3 +78,125 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 def transaction_multi_rule_hits(spark: SparkSession, root: str) -> DataFrame:
     """Each payment feeding any rule hit, with one flag per rule."""
     return R.transaction_rule_hits(payments(spark, root))
+
+
+def rule_alerts_table(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rule_alerts", S.RULE_ALERTS)
+
+
+def ml_scores_table(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ml_scores", S.ML_SCORES)
+
+
+def ml_alerts_table(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ml_alerts", S.ML_ALERTS)
+
+
+def rule_risk_table(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rule_risk", S.RULE_RISK)
+
+
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    return P.scored_alerts(rule_alerts_table(spark, root), rule_risk_table(spark, root))
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, amounts and number of types for every customer."""
+    return Pr.customer_summary(payments(spark, root))
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Service profile of every customer, with decimal volume and distinct recipients."""
+    return Pr.customer_profile(payments(spark, root))
+
+
+def type_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and amounts per transaction type."""
+    return Pr.type_distribution(payments(spark, root))
+
+
+def customer_type_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and amounts per customer and transaction type."""
+    return Pr.customer_type_distribution(payments(spark, root))
+
+
+def alerts_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Rule alerts per rule over all runs, with the overall total."""
+    return P.alerts_by_rule(rule_alerts_table(spark, root))
+
+
+def alerts_by_rule_and_date(spark: SparkSession, root: str) -> DataFrame:
+    """Rule alert count and amount per run date and rule."""
+    return P.alerts_by_rule_and_date(rule_alerts_table(spark, root))
+
+
+def recent_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 newest rule alerts."""
+    return P.recent_rule_alerts(rule_alerts_table(spark, root))
+
+
+def search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Scored alerts with risk of at least 70, any type, highest risk first."""
+    return P.search_alerts(_scored(spark, root), alert_type="", min_risk_score=70, limit=100)
+
+
+def top_ml_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 most anomalous model alerts."""
+    return P.top_ml_alerts(ml_alerts_table(spark, root))
+
+
+def ml_alert_details(spark: SparkSession, root: str) -> DataFrame:
+    """Top anomaly scores with the payments of the same sender and step."""
+    return P.ml_alert_details(ml_scores_table(spark, root), payments(spark, root))
+
+
+def ml_alert_details_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Top anomaly scores with exactly the scored payment."""
+    return P.ml_alert_details(ml_scores_table(spark, root), payments(spark, root), exact=True)
+
+
+def ml_alert_risk_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The listed anomalies labelled Critical, High or Medium from the rounded score."""
+    return P.label_risk(ml_alert_details(spark, root))
+
+
+def score_risk_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored anomaly score labelled High, Medium or Normal."""
+    return P.score_risk_labels(ml_scores_table(spark, root))
+
+
+def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stored scores of at least 0.3 in exclusive risk bands."""
+    return P.risk_distribution(ml_scores_table(spark, root))
+
+
+def risk_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored scores in cumulative risk tiers."""
+    return P.risk_tier_counts(ml_scores_table(spark, root))
+
+
+def monitoring_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, rule alerts, high anomaly scores and the combined alert rate."""
+    return P.monitoring_kpis(payments(spark, root), rule_alerts_table(spark, root), ml_scores_table(spark, root))
+
+
+def alert_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Service statistics over scored rule alerts and model alerts."""
+    return P.alert_statistics(payments(spark, root), _scored(spark, root), ml_alerts_table(spark, root))
+
+
+def customer_alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's rule alerts, newest first."""
+    return P.customer_alert_history(rule_alerts_table(spark, root))
+
+
+def customer_cases(spark: SparkSession, root: str) -> DataFrame:
+    """One case record per customer: profile, scored alerts and their count."""
+    return P.customer_cases(Pr.customer_profile(payments(spark, root)), _scored(spark, root))
+
+
+def customer_alert_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per flagged id, which sources flag it and how often."""
+    return P.customer_alert_overlap(
+        rule_alerts_table(spark, root), ml_scores_table(spark, root), ml_alerts_table(spark, root)
+    )

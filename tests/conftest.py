@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -44,15 +45,41 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 6)
+def _key(row: tuple):
+    return tuple((0, round(v, 3)) if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _plain(value):
+    if hasattr(value, "asDict"):
+        return tuple(_plain(v) for v in value)
+    if isinstance(value, list):
+        return tuple(_plain(v) for v in value)
     return value
 
 
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in df.collect()), key=repr)
+class Rows(list):
+    """Rows compared order-insensitively, floats to a relative 1e-9."""
+
+    def __eq__(self, other):
+        if len(self) != len(other):
+            return False
+        for a, b in zip(self, other):
+            if len(a) != len(b):
+                return False
+            for x, y in zip(a, b):
+                if isinstance(x, float) and isinstance(y, float):
+                    if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                        return False
+                elif x != y:
+                    return False
+        return True
+
+    __hash__ = None
+
+
+def rows_of(df) -> Rows:
+    return Rows(sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=_key))
 
 
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+def duck_rows(con, sql: str) -> Rows:
+    return Rows(sorted((tuple(_plain(v) for v in r) for r in con.sql(sql).fetchall()), key=_key))
