@@ -9,9 +9,18 @@ under the shared checkpoint folder, so the input folder is only read.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch import schemas as S
+from paywatch.operators import features as Fe
+from paywatch.operators import forest
+from paywatch.operators import scoring as Sc
+from paywatch.plans import training as T
+from paywatch.session import work_folder
+from paywatch.sources.model_store import ForestModel, load_model, save_model
+from paywatch.sources.tables import table_exists
 from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
 from paywatch.operators import rules as R
@@ -200,3 +209,117 @@ def customer_alert_overlap(spark: SparkSession, root: str) -> DataFrame:
     return P.customer_alert_overlap(
         rule_alerts_table(spark, root), ml_scores_table(spark, root), ml_alerts_table(spark, root)
     )
+
+
+# ---- model ---------------------------------------------------------------
+
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
+def trained_model(spark: SparkSession, root: str) -> ForestModel:
+    """The model trained on ``root``'s payments with the default settings.
+
+    Trained once per session and input folder, saved under the shared work
+    area, and loaded from there by every query that scores with it.
+    """
+    key = (os.path.abspath(root), spark.sparkContext.applicationId)
+    folder = _TRAINED.get(key)
+    if folder is None or not table_exists(spark, f"{folder}/model/meta"):
+        folder = work_folder(spark, "model")
+        T.train_and_score(payments(spark, root), f"{folder}/model", f"{folder}/ml_scores.parquet")
+        _TRAINED[key] = folder
+    return load_model(spark, f"{folder}/model")
+
+
+def model_features(spark: SparkSession, root: str) -> DataFrame:
+    """The six model features of every positive payment."""
+    return Fe.model_features(payments(spark, root))
+
+
+def numbered_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model feature rows numbered densely from 1 in tx_id order."""
+    return Fe.numbered_features(Fe.model_features(payments(spark, root)))
+
+
+def training_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every tenth numbered feature row."""
+    return Fe.training_sample(numbered_features(spark, root))
+
+
+def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population deviation per feature over the training rows."""
+    return Fe.fit_scaler(training_sample(spark, root)).to_frame(spark)
+
+
+def scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every numbered feature row standardised with the fitted scaler."""
+    numbered = numbered_features(spark, root)
+    scaler = Fe.fit_scaler(Fe.training_sample(numbered))
+    return Fe.apply_scaler(numbered, scaler).select("tx_id", "row_id", *S.FEATURES)
+
+
+def fit_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The 100-tree isolation forest grown on the scaled training rows, as a node table."""
+    numbered = numbered_features(spark, root)
+    train = Fe.training_sample(numbered)
+    scaled = Fe.apply_scaler(train, Fe.fit_scaler(train))
+    nodes, _ = forest.fit_forest(scaled.select("tx_id", *S.FEATURES))
+    return nodes
+
+
+def forest_raw_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Raw anomaly score of every scaled feature row under the trained forest."""
+    model = trained_model(spark, root)
+    scaled = Fe.apply_scaler(numbered_features(spark, root), model.scaler)
+    return forest.raw_scores(scaled, model.nodes, model.psi, keep=["tx_id"]).select("tx_id", "raw_score")
+
+
+def train_and_score(spark: SparkSession, root: str) -> DataFrame:
+    """Train the model on payments, score every positive payment and return the written ml_scores."""
+    folder = work_folder(spark, "train")
+    run = T.train_and_score(payments(spark, root), f"{folder}/model", f"{folder}/ml_scores.parquet")
+    _TRAINED[(os.path.abspath(root), spark.sparkContext.applicationId)] = folder
+    return run.ml_scores
+
+
+def model_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The trained model's metadata after saving it as tables and loading it back."""
+    model = trained_model(spark, root)
+    copy = work_folder(spark, "model-copy")
+    save_model(model, copy)
+    return load_model(spark, copy).meta(spark)
+
+
+def random_batch_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible random tenth of all payments, capped at 100000 rows."""
+    return Sc.random_batch(payments(spark, root), 0.1, 100_000, 42)
+
+
+def recent_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of the trailing day up to step 744."""
+    return Sc.recent_batch(payments(spark, root), 744, 24)
+
+
+def incoming(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "payments_incoming", S.INCOMING)
+
+
+def latest_incoming_day(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving payments of steps 745 to 768, every delivery."""
+    return Sc.recent_batch(incoming(spark, root), 768, 24)
+
+
+def score_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Model alerts for the latest day of arriving payments, scored with the saved model."""
+    return Sc.score_batch(latest_incoming_day(spark, root), trained_model(spark, root), AS_OF)
+
+
+def batch_scoring_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows scored, anomalies and their share for the latest day of arriving payments."""
+    batch = latest_incoming_day(spark, root)
+    return Sc.batch_summary(batch, Sc.score_batch(batch, trained_model(spark, root), AS_OF))
+
+
+def batch_top_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The five most anomalous payments of the latest day's batch."""
+    return Sc.top_anomalies(score_batch(spark, root))

@@ -8,6 +8,7 @@ Catalyst prunes the scan to what a query uses.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table; an empty input leaves an empty table with the schema."""
-    df.write.mode("overwrite").parquet(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (a staging copy)."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table and return it read back.
+
+    The rows are first written to a staging folder beside the table, so a
+    failure while computing them (a bad input line, a lost job) leaves the
+    existing table as it was; only then does Spark overwrite the table from
+    the staged copy.  An empty input leaves an empty table with the schema.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    remove_own_folder(spark, staging)
+    return spark.read.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
