@@ -446,3 +446,18 @@ SELECT *, CAST(structuring AS INTEGER) + CAST(velocity AS INTEGER) + CAST(round_
           + CAST(beneficiary_rotation AS INTEGER) AS rules_hit
 FROM f WHERE structuring OR velocity OR round_amount OR beneficiary_rotation
 """
+
+_CAPPED_UNION = " UNION ALL ".join(f"SELECT * FROM ({p}) x" for p in _CAPPED.values())
+RERUN_RULES_SKIP_EXISTING_SQL = f"""
+WITH c AS ({_CAPPED_UNION}),
+fresh AS (
+  SELECT * FROM c WHERE NOT EXISTS (
+    SELECT 1 FROM rule_alerts e
+    WHERE e.customer_id IS NOT DISTINCT FROM c.customer_id AND e.rule_name IS NOT DISTINCT FROM c.rule_name
+      AND e.detection_date IS NOT DISTINCT FROM c.detection_date AND e.amount IS NOT DISTINCT FROM c.amount
+      AND e.description IS NOT DISTINCT FROM c.description)
+)
+SELECT CAST(row_number() OVER (ORDER BY rule_pos, customer_id, key_step NULLS FIRST, key_tx NULLS FIRST)
+            + (SELECT COALESCE(MAX(alert_id), 0) FROM rule_alerts) AS BIGINT) AS alert_id, {_ALERT_COLS_SQL}
+FROM fresh
+"""

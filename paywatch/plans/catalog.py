@@ -12,15 +12,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from paywatch import schemas as S
 from paywatch.operators import features as Fe
 from paywatch.operators import forest
 from paywatch.operators import scoring as Sc
+from paywatch.plans import jobs as J
 from paywatch.plans import training as T
 from paywatch.session import work_folder
 from paywatch.sources.model_store import ForestModel, load_model, save_model
+from paywatch.sources.csv import export_csv, read_csv, write_csv
 from paywatch.sources.tables import table_exists
+from paywatch.streaming.scoring import land_files, read_stream_alerts
+from paywatch.streaming.scoring import score_stream as stream_scoring
 from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
 from paywatch.operators import rules as R
@@ -323,3 +329,116 @@ def batch_scoring_summary(spark: SparkSession, root: str) -> DataFrame:
 def batch_top_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The five most anomalous payments of the latest day's batch."""
     return Sc.top_anomalies(score_batch(spark, root))
+
+
+# ---- jobs that write tables ---------------------------------------------
+
+
+def _copy_table(spark: SparkSession, root: str, name: str, folder: str) -> str:
+    """Copy a table of ``root`` into a work folder, where a job may change it."""
+    path = f"{folder}/{name}.parquet"
+    read_table(spark, root, name).write.mode("overwrite").parquet(path)
+    return path
+
+
+def run_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Append at most 50 alerts per rule to (a copy of) the rule alert table; returns the appended rows."""
+    folder = work_folder(spark, "run-rules")
+    path = _copy_table(spark, root, "rule_alerts", folder)
+    appended, _ = J.append_rule_alerts(payments(spark, root), path, AS_OF)
+    return appended
+
+
+def rerun_rules_skip_existing(spark: SparkSession, root: str) -> DataFrame:
+    """Rerun the rules, appending only alerts the table does not already hold; returns the appended rows."""
+    folder = work_folder(spark, "rerun-rules")
+    path = _copy_table(spark, root, "rule_alerts", folder)
+    appended, _ = J.append_rule_alerts(payments(spark, root), path, AS_OF, skip_existing=True)
+    return appended
+
+
+def build_customer_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Profile every sender with two or more payments and replace the baselines table."""
+    folder = work_folder(spark, "baselines")
+    table, _ = J.build_customer_baselines(payments(spark, root), f"{folder}/customer_baselines.parquet")
+    return table
+
+
+def scored_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the scored alert table from rule alerts and per-rule risk scores, and return it."""
+    folder = work_folder(spark, "alerts")
+    return J.write_scored_alerts(
+        rule_alerts_table(spark, root), rule_risk_table(spark, root), f"{folder}/alerts.parquet"
+    )
+
+
+def _model_alerts_copy(spark: SparkSession, root: str, folder: str) -> str:
+    path = f"{folder}/ml_alerts.parquet"
+    J.create_ml_alerts_table(ml_alerts_table(spark, root), path)
+    return path
+
+
+def run_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the latest day of arriving payments and replace the model alerts; returns the table."""
+    trained_model(spark, root)
+    model_path = f"{_TRAINED[(os.path.abspath(root), spark.sparkContext.applicationId)]}/model"
+    folder = work_folder(spark, "batch-scoring")
+    path = _model_alerts_copy(spark, root, folder)
+    table, _ = J.run_batch_scoring(latest_incoming_day(spark, root), model_path, path, AS_OF)
+    return table
+
+
+def sampled_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score a random tenth of all payments (at most 100000) and replace the model alerts; returns the table."""
+    trained_model(spark, root)
+    model_path = f"{_TRAINED[(os.path.abspath(root), spark.sparkContext.applicationId)]}/model"
+    folder = work_folder(spark, "sampled-scoring")
+    path = _model_alerts_copy(spark, root, folder)
+    batch = Sc.random_batch(payments(spark, root), 0.1, 100_000, 42)
+    table, _ = J.run_batch_scoring(batch, model_path, path, AS_OF)
+    return table
+
+
+def score_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score arriving payments as their files land, with a stop and restart half way; returns the alert history."""
+    model = trained_model(spark, root)
+    folder = work_folder(spark, "stream")
+    arrivals = incoming(spark, root)
+    files = sorted(r["source_file"] for r in arrivals.select("source_file").distinct().collect())
+    first = files[: len(files) // 2]
+    landing, output, checkpoint = f"{folder}/landing", f"{folder}/alerts", f"{folder}/checkpoint"
+    for wave in (arrivals.filter(F.col("source_file").isin(first)), arrivals.filter(~F.col("source_file").isin(first))):
+        land_files(wave, landing)
+        stream_scoring(spark, landing, model, output, checkpoint, AS_OF)
+    return read_stream_alerts(spark, output)
+
+
+def run_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run over (copies of) the tables, returning the headline indicators."""
+    folder = work_folder(spark, "monitoring")
+    _copy_table(spark, root, "rule_alerts", folder)
+    kpis, _ = J.run_monitoring(payments(spark, root), folder, AS_OF)
+    return kpis
+
+
+def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Land the payments as CSV files, load them into the transactions table and return it."""
+    folder = work_folder(spark, "ingest")
+    write_csv(payments(spark, root), f"{folder}/landed")
+    table, _ = J.ingest_payments(spark, f"{folder}/landed", f"{folder}/transactions.parquet")
+    return table
+
+
+def export_rule_alerts_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the 50 newest rule alerts as dated CSV and return the file read back."""
+    folder = work_folder(spark, "export")
+    path = export_csv(recent_rule_alerts(spark, root), folder, "rule_alerts", AS_OF)
+    return read_csv(spark, path, S.RULE_ALERTS)
+
+
+def export_ml_anomalies_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the top anomalies with risk levels as dated CSV and return the file read back."""
+    folder = work_folder(spark, "export")
+    path = export_csv(ml_alert_risk_levels(spark, root), folder, "ml_anomalies", AS_OF)
+    schema = "customer_id string, step int, type string, amount double, anomaly_score double, risk_level string"
+    return read_csv(spark, path, T_.StructType.fromDDL(schema))
