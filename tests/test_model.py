@@ -163,3 +163,17 @@ def test_model_store_roundtrip(spark, tmp_path):
     assert [tuple(r) for r in loaded.nodes.collect()] == [tuple(r) for r in nodes.collect()]
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path / "absent"))
+
+
+def test_distributed_growth_gives_the_same_forest(spark):
+    rng = np.random.default_rng(8)
+    data = pd.DataFrame(np.round(rng.normal(size=(600, 3)), 2), columns=["f0", "f1", "f2"])
+    data.insert(0, "tx_id", np.arange(600, dtype=np.int64) * 7)
+    df = spark.createDataFrame(data)
+    local, psi = Fo.fit_forest(df, ["f0", "f1", "f2"], trees=6, max_samples=0.8, seed=3)
+    spread, psi2 = Fo.fit_forest(df, ["f0", "f1", "f2"], trees=6, max_samples=0.8, seed=3, max_group_rows=40)
+    key = ["tree_id", "node_id"]
+    a = local.toPandas().sort_values(key).reset_index(drop=True)
+    b = spread.toPandas().sort_values(key).reset_index(drop=True)
+    assert psi == psi2 == 480
+    pd.testing.assert_frame_equal(a, b, check_dtype=False)
