@@ -8,7 +8,7 @@ deviation replaced by 1.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +59,7 @@ class Scaler:
     features: tuple[str, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
+    rows: int = field(default=0, compare=False)
 
     def to_frame(self, spark) -> DataFrame:
         rows = [(f, i + 1, m, s) for i, (f, m, s) in enumerate(zip(self.features, self.means, self.scales))]
@@ -79,7 +80,7 @@ def fit_scaler(train: DataFrame, features: tuple[str, ...] = S.FEATURES) -> Scal
         raise ValueError("cannot fit the scaler on an empty training set")
     means = tuple(float(row[f"m_{f}"]) for f in features)
     scales = tuple(float(row[f"s_{f}"]) if row[f"s_{f}"] else 1.0 for f in features)
-    return Scaler(tuple(features), means, scales)
+    return Scaler(tuple(features), means, scales, int(row[f"n_{features[0]}"]))
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A global ``row_number()`` moves every row into one task.  Instead the rows
 are range-partitioned on the order key and sorted inside each partition,
-then written once to the checkpoint folder so that partition membership
-and position are fixed even if an executor is lost and work is redone.
+then written once to the shared work folder, with each row's partition
+and position as columns, so they stay fixed even if an executor is lost
+and work is redone.
 Each partition's row count gives its starting offset (one row per
 partition, so that table stays small), and a row's number is its offset
 plus its position inside the partition.
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paywatch.session import checkpoint_root
+from paywatch.session import materialize
 
 _PART = "_pw_part"
 _SEQ = "_pw_seq"
@@ -37,15 +38,14 @@ def number_rows(
     default it follows ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = materialize(ordered, "numbered")
     # One row per range partition: the running total of earlier partitions.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -19,6 +19,7 @@ from paywatch.operators import reports as P
 from paywatch.operators import rules as R
 from paywatch.operators import scoring as Sc
 from paywatch.plans.training import ModelSettings, train_and_score
+from paywatch.session import materialize
 from paywatch.sources.csv import load_report, read_payment_files
 from paywatch.sources.model_store import load_model
 from paywatch.sources.tables import replace_table, table_exists
@@ -70,7 +71,7 @@ def append_rule_alerts(
     candidates = R.candidate_alerts(tx, as_of, limit)
     if skip_existing:
         candidates = drop_existing(candidates, existing, bounded)
-    new = R.number_alerts(candidates, last_id + 1, bounded=limit is not None).checkpoint(eager=True)
+    new = materialize(R.number_alerts(candidates, last_id + 1, bounded=limit is not None), "new-alerts")
     new.write.mode("append").parquet(alerts_path)
     appended = read_rule_alerts(spark, alerts_path).filter(F.col("alert_id") > last_id)
     per_rule = {r["rule_name"]: r["n"] for r in appended.groupBy("rule_name").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -127,12 +128,12 @@ def run_batch_scoring(
     """Score a batch with the saved model and replace the model alerts.
 
     The model is loaded first, so a missing model stops the job before any
-    write.  The batch is scored once (checkpointed) and feeds both the
+    write.  The batch is scored once (written to the work folder) and feeds both the
     write and the report: rows scored, anomalies, share and the top five.
     """
     spark = batch.sparkSession
     model = load_model(spark, model_path)
-    alerts = Sc.score_batch(batch, model, as_of).checkpoint(eager=True)
+    alerts = materialize(Sc.score_batch(batch, model, as_of), "batch-alerts")
     table = write_ml_alerts(Sc.as_ml_alerts(alerts), alerts_path)
     summary = Sc.batch_summary(batch, alerts).first().asDict()
     top = [r.asDict() for r in Sc.top_anomalies(alerts).collect()]

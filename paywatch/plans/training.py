@@ -7,9 +7,9 @@ numbered row scored (training rows included); the threshold from the
 training rows' scores; and the anomalies, normalised to 0..1, written as
 the anomaly scores table.  The model is saved as tables.
 
-Lineage is cut twice with checkpoints in the shared checkpoint folder:
-after numbering (the numbers must not change if work is redone) and
-after scoring (the forest is evaluated once per row).
+Lineage is cut twice by writing Parquet to the shared work folder: after
+numbering (the numbers must not change if work is redone) and after
+scoring (the forest is evaluated once per row).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from paywatch.operators import anomalies as A
 from paywatch.operators import features as Fe
 from paywatch.operators.forest import fit_forest, raw_scores
 from paywatch.sources.model_store import ForestModel, save_meta, save_nodes
+from paywatch.session import materialize
 from paywatch.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def fit_model(numbered: DataFrame, model_path: str, settings: ModelSettings = Mo
     scaler = Fe.fit_scaler(train)
     scaled = Fe.apply_scaler(numbered, scaler)
     train_scaled = Fe.training_sample(scaled, settings.every)
-    n_train = train.count()
+    n_train = scaler.rows
     nodes, psi = fit_forest(
         train_scaled.select("tx_id", *S.FEATURES),
         S.FEATURES,
@@ -82,7 +83,8 @@ def train_and_score(
     model, scaled = fit_model(numbered, model_path, settings)
     scored = raw_scores(
         scaled, model.nodes, model.psi, S.FEATURES, keep=["tx_id", "row_id", "step", "nameOrig"]
-    ).checkpoint(eager=True)
+    )
+    scored = materialize(scored, "scored")
     model.score_offset = A.training_offset(scored, settings.contamination, settings.every)
     save_meta(model, model_path)
     flagged = A.flag_anomalies(scored, model.score_offset)

@@ -64,3 +64,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
     if local:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts lineage like a checkpoint, so work redone after a lost executor
+    starts from these files, while later steps keep Parquet's column
+    pruning and vectorised reads.
+    """
+    path = work_folder(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
