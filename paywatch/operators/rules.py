@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from paywatch import schemas as S
 from paywatch.functions.money import cents, from_cents, money_decimal, money_text
 from paywatch.operators.numbering import number_rows
+from paywatch.session import materialize
 
 CASH_TYPES = ("CASH_OUT", "TRANSFER")
 ROTATION_TYPES = ("TRANSFER", "PAYMENT")
@@ -256,7 +257,9 @@ def number_alerts(candidates: DataFrame, first_id: int | Column = 1, bounded: bo
             "_n", F.row_number().over(Window.orderBy(*_ORDER_KEYS)).cast("bigint") - 1
         )
     else:
-        numbered = number_rows(candidates, list(_ORDER_KEYS), id_col="_n", start=0)
+        # Range numbering samples its input and then reads it again: write the
+        # candidates once so the four rules are not evaluated twice.
+        numbered = number_rows(materialize(candidates, "alert-candidates"), list(_ORDER_KEYS), id_col="_n", start=0)
     return numbered.select((F.col("_n") + start).cast("bigint").alias("alert_id"), *ALERT_COLUMNS)
 
 
