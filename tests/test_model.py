@@ -58,6 +58,10 @@ def test_scoring_in_tree_groups_equals_one_pass(spark, tmp_path):
     split = {r["tx_id"]: r["raw_score"] for r in Fo.raw_scores(df, nodes, psi, ["a", "b"], max_broadcast_nodes=50).collect()}
     assert one.keys() == split.keys()
     assert all(math.isclose(one[k], split[k], rel_tol=1e-12) for k in one)
+    # Every tree above a budget of 20 nodes is walked level by level with joins.
+    joined = {r["tx_id"]: r["raw_score"] for r in Fo.raw_scores(df, nodes, psi, ["a", "b"], max_broadcast_nodes=20).collect()}
+    assert joined.keys() == one.keys()
+    assert all(math.isclose(one[k], joined[k], rel_tol=1e-12) for k in one)
     assert all(-1 <= v < 0 for v in one.values())
 
 
