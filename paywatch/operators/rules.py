@@ -244,22 +244,29 @@ def candidate_alerts(tx: DataFrame, as_of: dt.date | str, limit: int | None = 50
     return out
 
 
+# Up to this many alerts, one ordered window numbers them in a single task.
+SMALL_NUMBERING_ROWS = 100_000
+
+
 def number_alerts(candidates: DataFrame, first_id: int | Column = 1, bounded: bool = True) -> DataFrame:
     """Give alerts consecutive ids in rule order, then each rule's sort order.
 
     ``bounded`` says the candidates are capped per rule, so a single ordered
-    window over them is cheap; otherwise the distributed numbering is used.
+    window over them is cheap.  Otherwise they are written once (so the
+    rules are not evaluated twice) and counted; a small set still gets the
+    single window, a large one the distributed numbering.
     """
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
+    if not bounded:
+        candidates = materialize(candidates, "alert-candidates")
+        bounded = candidates.count() <= SMALL_NUMBERING_ROWS
     if bounded:
-        # At most four capped rules' worth of rows: one small ordered window.
+        # At most SMALL_NUMBERING_ROWS rows (capped rules or counted): one small window.
         numbered = candidates.withColumn(
             "_n", F.row_number().over(Window.orderBy(*_ORDER_KEYS)).cast("bigint") - 1
         )
     else:
-        # Range numbering samples its input and then reads it again: write the
-        # candidates once so the four rules are not evaluated twice.
-        numbered = number_rows(materialize(candidates, "alert-candidates"), list(_ORDER_KEYS), id_col="_n", start=0)
+        numbered = number_rows(candidates, list(_ORDER_KEYS), id_col="_n", start=0)
     return numbered.select((F.col("_n") + start).cast("bigint").alias("alert_id"), *ALERT_COLUMNS)
 
 

@@ -93,6 +93,16 @@ def test_cap_and_uncapped(spark):
     assert sorted(ids) == list(range(1, 61))
 
 
+def test_large_alert_sets_use_distributed_numbering(spark, monkeypatch):
+    from paywatch.operators import rules as R
+
+    tx = boundary_payments(spark)
+    small = sorted(tuple(r) for r in R.rule_alerts(tx, "2026-04-02", limit=None).collect())
+    monkeypatch.setattr(R, "SMALL_NUMBERING_ROWS", 2)
+    large = sorted(tuple(r) for r in R.rule_alerts(tx, "2026-04-02", limit=None).collect())
+    assert small == large and [r[0] for r in small] == list(range(1, 7))
+
+
 def test_ml_alert_replacement(spark, tmp_path):
     existing = spark.createDataFrame(
         [("C1", -0.1, "ML_Anomaly", 85, "2026-03-01"), ("C2", None, "Analyst_Referral", 40, "2026-03-01"),
