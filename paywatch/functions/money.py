@@ -19,14 +19,24 @@ def cents(amount: Column) -> Column:
     return F.round(amount * F.lit(100)).cast("bigint")
 
 
+def sum_cents(amount: Column) -> Column:
+    """Exact total of an amount column in whole cents, as DECIMAL(30,0).
+
+    A BIGINT total would overflow past about 9.2e18 cents, which a busy
+    sender's or a whole type's total can reach on very large tables; the
+    decimal accumulator stays exact far beyond that.
+    """
+    return F.sum(cents(amount).cast("decimal(20,0)"))
+
+
 def from_cents(c: Column) -> Column:
     """Cents back to a DOUBLE amount."""
-    return c / F.lit(100.0)
+    return c.cast("double") / F.lit(100.0)
 
 
 def cents_to_decimal(c: Column) -> Column:
     """Cents as an exact DECIMAL(18,2)."""
-    return (c.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
+    return (c.cast("decimal(38,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
 def money_decimal(amount: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch import schemas as S
-from paywatch.functions.money import cents, from_cents, money_decimal, money_text
+from paywatch.functions.money import cents, sum_cents, from_cents, money_decimal, money_text
 from paywatch.operators.numbering import number_rows
 from paywatch.session import materialize
 
@@ -48,7 +48,7 @@ def structuring_hits(
     """
     qualifying = tx.filter(_is_cash(F.col("type")) & (F.col("amount") > low) & (F.col("amount") < high))
     groups = qualifying.groupBy("nameOrig", "step").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum(cents(F.col("amount"))).alias("total_cents")
+        F.count(F.lit(1)).alias("tx_count"), sum_cents(F.col("amount")).alias("total_cents")
     )
     min_total_cents = int(round(min_total * 100))
     return groups.filter((F.col("tx_count") >= min_count) & (F.col("total_cents") > min_total_cents)).select(
@@ -129,7 +129,7 @@ def beneficiary_rotation_hits(tx: DataFrame, min_recipients: int = 5, min_count:
         .agg(
             F.countDistinct("nameDest").alias("unique_beneficiaries"),
             F.count(F.lit(1)).alias("tx_count"),
-            F.sum(cents(F.col("amount"))).alias("total_cents"),
+            sum_cents(F.col("amount")).alias("total_cents"),
         )
         .filter((F.col("unique_beneficiaries") >= min_recipients) & (F.col("tx_count") >= min_count))
         .select(

@@ -337,7 +337,7 @@ def batch_top_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def _copy_table(spark: SparkSession, root: str, name: str, folder: str) -> str:
     """Copy a table of ``root`` into a work folder, where a job may change it."""
     path = f"{folder}/{name}.parquet"
-    read_table(spark, root, name).write.mode("overwrite").parquet(path)
+    read_table(spark, root, name).write.mode("errorifexists").parquet(path)
     return path
 
 

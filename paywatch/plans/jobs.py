@@ -64,7 +64,7 @@ def append_rule_alerts(
     """
     spark = tx.sparkSession
     if not table_exists(spark, alerts_path):
-        spark.createDataFrame([], S.RULE_ALERTS).write.mode("overwrite").parquet(alerts_path)
+        spark.createDataFrame([], S.RULE_ALERTS).write.mode("errorifexists").parquet(alerts_path)
     existing = read_rule_alerts(spark, alerts_path)
     last_id = existing.agg(F.max("alert_id")).first()[0] or 0
     bounded = limit is not None and limit <= _BROADCAST_CANDIDATES_PER_RULE
@@ -98,8 +98,8 @@ def read_ml_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def create_ml_alerts_table(alerts: DataFrame, path: str) -> DataFrame:
-    """Write a model alert table partitioned by ``alert_type`` (the layout replacement relies on)."""
-    alerts.select(*S.ML_ALERTS.fieldNames()).write.mode("overwrite").partitionBy("alert_type").parquet(path)
+    """Create a model alert table partitioned by ``alert_type`` (the layout replacement relies on); it must not exist yet."""
+    alerts.select(*S.ML_ALERTS.fieldNames()).write.mode("errorifexists").partitionBy("alert_type").parquet(path)
     return read_ml_alerts(alerts.sparkSession, path)
 
 

@@ -73,6 +73,6 @@ def materialize(df, label: str):
     starts from these files, while later steps keep Parquet's column
     pruning and vectorised reads.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    path = work_folder(df.sparkSession, label) + "/rows"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -36,8 +36,8 @@ _READ = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files in folder ``path``, replacing it."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path)
+    """Write ``df`` as headed CSV files in the new folder ``path`` (an existing one is an error)."""
+    df.write.mode("errorifexists").options(**_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -58,7 +58,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
+    df.write.mode("errorifexists").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     remove_own_folder(spark, staging)
     return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from paywatch.operators import profiles as Pr
 from paywatch.operators import rules as R
 from paywatch.operators import features as Fe
 
-# (tx_id, step, type, amount, sender, recipient); balances are null.
+# Payments made up for the test: (tx_id, step, type, amount, sender, recipient); balances are null.
 ROWS = [
     (1, 1, "TRANSFER", 2500.00, "SA", "X1"),
     (2, 1, "CASH_OUT", 2500.50, "SA", "X2"),
