@@ -71,7 +71,9 @@ def read_payment_files(
     case-folded, merged or dropped.  Without a ``key`` column, lines are
     numbered 1, 2, 3 ... in file order (file path, then position in it).
     """
-    raw = spark.read.options(**_READ).option("inferSchema", "false").csv(path)
+    # Payment lines never span lines, so the files are read splittable
+    # (multi-line parsing would put each whole file in one task).
+    raw = spark.read.options(**_READ).option("multiLine", "false").option("inferSchema", "false").csv(path)
     missing = [f.name for f in schema.fields if f.name != key and f.name not in raw.columns]
     if missing:
         raise ValueError(f"landed files at {path} lack columns {missing}")

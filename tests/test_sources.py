@@ -9,7 +9,7 @@ from paywatch.operators import scoring as Sc
 from paywatch.plans import jobs as J
 from paywatch.sources import csv as Csv
 
-from .test_rule_boundaries import boundary_payments
+from .test_rule_boundaries import ROWS, boundary_payments
 
 
 def test_export_round_trip_keeps_commas_quotes_breaks_and_nulls(spark, tmp_path):
@@ -149,3 +149,19 @@ def test_csv_keeps_spaces_and_lookalike_text(spark, tmp_path):
     Csv.write_csv(df, str(tmp_path / "out"))
     back = sorted(tuple(r) for r in Csv.read_csv(spark, str(tmp_path / "out"), df.schema).collect())
     assert back == rows
+
+
+def test_unkeyed_lines_keep_file_order_across_splits(spark, tmp_path):
+    tx = boundary_payments(spark)
+    columns = [c for c in tx.columns if c != "tx_id"]
+    Csv.write_csv(tx.orderBy("tx_id").coalesce(1).select(*columns), str(tmp_path / "landed"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        raw = spark.read.option("header", "true").csv(str(tmp_path / "landed"))
+        assert raw.rdd.getNumPartitions() > 1
+        loaded = Csv.read_payment_files(spark, str(tmp_path / "landed"))
+        got = [(r["tx_id"], r["step"], r["type"], r["nameOrig"]) for r in loaded.orderBy("tx_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(t, s, ty, o) for t, s, ty, _, o, _ in ROWS]
