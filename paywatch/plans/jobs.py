@@ -143,8 +143,14 @@ def run_batch_scoring(
 
 
 def ingest_payments(spark: SparkSession, files: str, table_path: str) -> tuple[DataFrame, dict]:
-    """Load landed payment files into the transactions table, replacing it, and report the load."""
-    table = replace_table(read_payment_files(spark, files), table_path)
+    """Load landed payment files into the transactions table, replacing it, and report the load.
+
+    Each written file is sorted by step (no shuffle), so Parquet row-group
+    statistics let step-range reads such as the trailing-day batch skip
+    most of the table.
+    """
+    rows = read_payment_files(spark, files).sortWithinPartitions("step", "tx_id")
+    table = replace_table(rows, table_path)
     table = spark.read.schema(S.TRANSACTIONS).parquet(table_path)
     report = load_report(table)
     log.info("ingested %s rows from %s", report["rows"], files)
