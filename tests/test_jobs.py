@@ -7,10 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from paywatch import schemas as S
 from paywatch.operators import anomalies as A
 from paywatch.operators import reports as P
 from paywatch.operators import scoring as Sc
 from paywatch.plans import catalog as C
+from paywatch.plans import jobs as J
+from paywatch.plans.training import ModelSettings
 from paywatch.sources.model_store import load_model, save_model
 
 from .conftest import sf_dir
@@ -72,3 +75,11 @@ def test_search_filters_by_exact_type(spark, root):
     # A made-up injection attempt: it must match nothing.
     assert P.search_alerts(alerts, "x' OR '1'='1", 0, 1000).count() == 0
     assert P.customer_alert_history(C.rule_alerts_table(spark, root), ["x' OR '1'='1"]).count() == 0
+
+
+def test_monitoring_run_fails_on_a_failing_step(spark, tmp_path):
+    # A made-up payments table too small to train a forest on: the model step must fail the run.
+    rows = [(i, 1, "TRANSFER", 10.0 + i, f"C{i}", 0.0, 0.0, "X", 0.0, 0.0, 0, 0) for i in range(1, 6)]
+    tx = spark.createDataFrame(rows, S.TRANSACTIONS)
+    with pytest.raises(Exception):
+        J.run_monitoring(tx, str(tmp_path / "warehouse"), "2026-04-02", ModelSettings())
