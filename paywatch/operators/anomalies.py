@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Up to this many values the quantile is taken with Spark's exact
 # ``percentile`` aggregate, which holds the values of one group in memory.
-EXACT_PERCENTILE_ROWS = 2_000_000
+EXACT_PERCENTILE_ROWS = 200_000
 
 
 def _walk(below: int, band: list[tuple[float, int]], ranks: tuple[int, ...]) -> list[float] | None:
@@ -32,40 +32,68 @@ def _walk(below: int, band: list[tuple[float, int]], ranks: tuple[int, ...]) ->
     return [found[r] for r in ranks]
 
 
+# Rank search: sketch accuracy, and the most rows whose distinct values may
+# be gathered on the driver once the bracket is this narrow.
+RANK_SEARCH_ACCURACY = 100_000
+RANK_SEARCH_BAND_ROWS = 200_000
+
+
 def values_at_ranks(df: DataFrame, col: str, ranks: tuple[int, ...], n: int | None = None) -> list[float]:
     """Values of a numeric column at 0-based ranks of its ascending order (nulls left out).
 
-    Large inputs are not gathered in one task: an approximate quantile
-    brackets the ranks, an exact count places the bracket, and only the
-    distinct values inside it (a few per ten thousand rows) reach the
-    driver.  Integer columns keep their exact values.
+    Nothing is gathered in one task: an approximate quantile (fixed
+    accuracy) brackets the ranks, exact counts place the bracket, and the
+    search repeats inside the bracket until it holds at most
+    ``RANK_SEARCH_BAND_ROWS`` rows; only the distinct values of that last
+    bracket, with their counts, reach the driver.  Each round shrinks the
+    bracket by about the sketch accuracy, so a trillion rows take two
+    rounds.  Integer columns keep their exact values.
     """
-    values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count() if n is None else n
-    if n == 0:
+    pool = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    size = pool.count() if n is None else n
+    if size == 0:
         raise ValueError(f"no values in {col}")
-    lo, hi = min(ranks), max(ranks)
-    accuracy = max(10_000, n // 10_000)
-    slack = 2 * (n // accuracy + 1)
+    offset = 0
+    slack_factor = 2
     while True:
-        qa = max(0.0, (lo - slack) / n)
-        qb = min(1.0, (hi + slack) / n)
-        a, b = values.agg(F.percentile_approx("v", [qa, qb], accuracy)).first()[0]
+        if size <= RANK_SEARCH_BAND_ROWS:
+            band = [
+                (r["v"], r["n"])
+                for r in pool.groupBy("v").agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
+            ]
+            got = _walk(offset, band, ranks)
+            if got is None:
+                raise RuntimeError("rank search lost its target ranks")
+            return got
+        lo, hi = min(ranks) - offset, max(ranks) - offset
+        slack = slack_factor * (size // RANK_SEARCH_ACCURACY + 1)
+        qa = max(0.0, (lo - slack) / size)
+        qb = min(1.0, (hi + slack) / size)
+        a, b = pool.agg(F.percentile_approx("v", [qa, qb], RANK_SEARCH_ACCURACY)).first()[0]
         cond = F.lit(True)
-        below = 0
         if qa > 0.0:
             cond = cond & (F.col("v") >= F.lit(a))
-            below = values.filter(F.col("v") < F.lit(a)).count()
         if qb < 1.0:
             cond = cond & (F.col("v") <= F.lit(b))
-        band = [
-            (r["v"], r["n"])
-            for r in values.filter(cond).groupBy("v").agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
-        ]
-        got = _walk(below, band, ranks)
-        if got is not None:
-            return got
-        slack *= 4
+        counts = pool.agg(
+            F.sum(F.when(cond, 1).otherwise(0)).alias("inside"),
+            F.sum(F.when(~cond & (F.col("v") < F.lit(a)), 1).otherwise(0)).alias("below"),
+        ).first()
+        below, inside = int(counts["below"] or 0), int(counts["inside"] or 0)
+        if not (below <= lo and below + inside > hi):
+            slack_factor *= 4
+            continue
+        if inside >= size:
+            # Ties keep the bracket from shrinking: its distinct values are few.
+            band = [
+                (r["v"], r["n"])
+                for r in pool.filter(cond).groupBy("v").agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
+            ]
+            return _walk(offset, band, ranks)
+        pool = pool.filter(cond)
+        offset += below
+        size = inside
+        slack_factor = 2
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:

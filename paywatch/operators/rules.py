@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch import schemas as S
-from paywatch.functions.money import cents, sum_cents, from_cents, money_decimal, money_text
+from paywatch.functions.money import cents, from_cents, money_decimal, money_text, sum_cents
 from paywatch.operators.numbering import number_rows
 from paywatch.session import materialize
 

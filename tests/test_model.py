@@ -133,8 +133,13 @@ def test_quantile_by_rank_search_matches_numpy(spark, monkeypatch):
     values = np.round(rng.normal(size=5000), 3)
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     monkeypatch.setattr(A, "EXACT_PERCENTILE_ROWS", 10)
+    monkeypatch.setattr(A, "RANK_SEARCH_ACCURACY", 50)
+    monkeypatch.setattr(A, "RANK_SEARCH_BAND_ROWS", 40)
     for q in (0.005, 0.5, 0.99):
         assert A.exact_quantile(df, "v", q) == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
+    keys = spark.createDataFrame([(int(k),) for k in np.random.default_rng(5).integers(-(2**62), 2**62, 3000)], "k bigint")
+    ordered = sorted(r["k"] for r in keys.collect())
+    assert A.values_at_ranks(keys, "k", (0, 1499, 2999)) == [ordered[0], ordered[1499], ordered[2999]]
 
 
 def test_normalised_scores(spark):
