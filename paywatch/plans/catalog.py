@@ -13,24 +13,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T_
 
 from paywatch import schemas as S
 from paywatch.operators import features as Fe
 from paywatch.operators import forest
+from paywatch.operators import profiles as Pr
+from paywatch.operators import reports as P
+from paywatch.operators import rules as R
 from paywatch.operators import scoring as Sc
 from paywatch.plans import jobs as J
 from paywatch.plans import training as T
 from paywatch.session import work_folder
-from paywatch.sources.model_store import ForestModel, load_model, save_model
 from paywatch.sources.csv import export_csv, read_csv, write_csv
-from paywatch.sources.tables import table_exists
+from paywatch.sources.model_store import ForestModel, load_model, save_model
+from paywatch.sources.tables import read_table, table_exists
 from paywatch.streaming.scoring import land_files, read_stream_alerts
 from paywatch.streaming.scoring import score_stream as stream_scoring
-from paywatch.operators import profiles as Pr
-from paywatch.operators import reports as P
-from paywatch.operators import rules as R
-from paywatch.sources.tables import read_table
 
 # The run date used by the named queries; jobs take it as a parameter.
 AS_OF = "2026-04-02"
@@ -222,19 +220,24 @@ def customer_alert_overlap(spark: SparkSession, root: str) -> DataFrame:
 _TRAINED: dict[tuple[str, str], str] = {}
 
 
-def trained_model(spark: SparkSession, root: str) -> ForestModel:
-    """The model trained on ``root``'s payments with the default settings.
-
-    Trained once per session and input folder, saved under the shared work
-    area, and loaded from there by every query that scores with it.
-    """
+def _model_folder(spark: SparkSession, root: str) -> str:
+    """Folder holding the model trained on ``root``'s payments (trained once per session and folder)."""
     key = (os.path.abspath(root), spark.sparkContext.applicationId)
     folder = _TRAINED.get(key)
     if folder is None or not table_exists(spark, f"{folder}/model/meta"):
         folder = work_folder(spark, "model")
         T.train_and_score(payments(spark, root), f"{folder}/model", f"{folder}/ml_scores.parquet")
         _TRAINED[key] = folder
-    return load_model(spark, f"{folder}/model")
+    return folder
+
+
+def trained_model(spark: SparkSession, root: str) -> ForestModel:
+    """The model trained on ``root``'s payments with the default settings.
+
+    Trained once per session and input folder, saved under the shared work
+    area, and loaded from there by every query that scores with it.
+    """
+    return load_model(spark, f"{_model_folder(spark, root)}/model")
 
 
 def model_features(spark: SparkSession, root: str) -> DataFrame:
@@ -380,8 +383,7 @@ def _model_alerts_copy(spark: SparkSession, root: str, folder: str) -> str:
 
 def run_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the latest day of arriving payments and replace the model alerts; returns the table."""
-    trained_model(spark, root)
-    model_path = f"{_TRAINED[(os.path.abspath(root), spark.sparkContext.applicationId)]}/model"
+    model_path = f"{_model_folder(spark, root)}/model"
     folder = work_folder(spark, "batch-scoring")
     path = _model_alerts_copy(spark, root, folder)
     table, _ = J.run_batch_scoring(latest_incoming_day(spark, root), model_path, path, AS_OF)
@@ -390,8 +392,7 @@ def run_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score a random tenth of all payments (at most 100000) and replace the model alerts; returns the table."""
-    trained_model(spark, root)
-    model_path = f"{_TRAINED[(os.path.abspath(root), spark.sparkContext.applicationId)]}/model"
+    model_path = f"{_model_folder(spark, root)}/model"
     folder = work_folder(spark, "sampled-scoring")
     path = _model_alerts_copy(spark, root, folder)
     batch = Sc.random_batch(payments(spark, root), 0.1, 100_000, 42)
@@ -440,5 +441,4 @@ def export_ml_anomalies_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the top anomalies with risk levels as dated CSV and return the file read back."""
     folder = work_folder(spark, "export")
     path = export_csv(ml_alert_risk_levels(spark, root), folder, "ml_anomalies", AS_OF)
-    schema = "customer_id string, step int, type string, amount double, anomaly_score double, risk_level string"
-    return read_csv(spark, path, T_.StructType.fromDDL(schema))
+    return read_csv(spark, path, S.ANOMALY_EXPORT)

@@ -85,6 +85,17 @@ CUSTOMER_BASELINES = T.StructType(
     ]
 )
 
+ANOMALY_EXPORT = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("anomaly_score", T.DoubleType()),
+        T.StructField("risk_level", T.StringType()),
+    ]
+)
+
 RULE_RISK = T.StructType(
     [T.StructField("rule_name", T.StringType()), T.StructField("risk_score", T.IntegerType())]
 )
