@@ -96,8 +96,8 @@ SELECT tx_id, step, nameOrig,
        COALESCE(amount, 0.0) AS amount, COALESCE(oldbalanceOrg, 0.0) AS oldbalanceOrg,
        COALESCE(newbalanceOrig, 0.0) AS newbalanceOrig, COALESCE(oldbalanceDest, 0.0) AS oldbalanceDest,
        COALESCE(newbalanceDest, 0.0) AS newbalanceDest,
-       CASE type WHEN 'PAYMENT' THEN 1.0 WHEN 'TRANSFER' THEN 2.0 WHEN 'CASH_OUT' THEN 3.0
-                 WHEN 'DEBIT' THEN 4.0 WHEN 'CASH_IN' THEN 5.0 ELSE 0.0 END AS type_encoded
+       CAST(CASE type WHEN 'PAYMENT' THEN 1 WHEN 'TRANSFER' THEN 2 WHEN 'CASH_OUT' THEN 3
+                      WHEN 'DEBIT' THEN 4 WHEN 'CASH_IN' THEN 5 ELSE 0 END AS DOUBLE) AS type_encoded
 FROM payments
 """
 
