@@ -250,6 +250,75 @@ def customer_alert_overlap(rule_alerts: DataFrame, ml_scores: DataFrame, ml_aler
     return out.withColumn("sources", sources.cast("int"))
 
 
+def rule_detection_quality(tx: DataFrame, rule_hits: DataFrame) -> DataFrame:
+    """How well each rule (and any rule) finds the payments labelled as fraud.
+
+    ``rule_hits`` has one row per payment feeding a hit, with one boolean
+    per rule.  Per rule: flagged payments, fraud among them, precision, and
+    recall over all fraud payments.  Labels are joined on ``tx_id`` only
+    for flagged payments; all counts come from one aggregation over a
+    union of the labelled hits and the payments' fraud flags.
+    """
+    names = ("structuring", "velocity", "round_amount", "beneficiary_rotation", "any")
+    rules = list(S.RULE_ORDER) + ["Any_Rule"]
+    labels = tx.select(F.col("tx_id").alias("_label_tx"), F.col("isFraud").alias("_fraud"))
+    flagged = rule_hits.withColumn("any", F.lit(True)).join(
+        labels, rule_hits["tx_id"] == labels["_label_tx"], "left"
+    )
+    fraud = F.coalesce(F.col("_fraud") == 1, F.lit(False))
+    zero = F.lit(0)
+    hits = flagged.select(
+        zero.alias("fraud_total"),
+        *[F.col(n).cast("int").alias(f"n_{n}") for n in names],
+        *[(F.col(n) & fraud).cast("int").alias(f"f_{n}") for n in names],
+    )
+    labelled = tx.select(
+        (F.col("isFraud") == 1).cast("int").alias("fraud_total"),
+        *[zero.alias(f"n_{n}") for n in names],
+        *[zero.alias(f"f_{n}") for n in names],
+    )
+    sums = hits.unionByName(labelled).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in hits.columns]
+    )
+    per_rule = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(rule).alias("rule_name"),
+                    F.col(f"n_{n}").alias("flagged"),
+                    F.col(f"f_{n}").alias("fraud_flagged"),
+                    F.col("fraud_total").alias("fraud_total"),
+                )
+                for rule, n in zip(rules, names)
+            ]
+        )
+    )
+    return sums.select(per_rule.alias("r")).select(
+        "r.rule_name",
+        "r.flagged",
+        "r.fraud_flagged",
+        F.try_divide(F.col("r.fraud_flagged").cast("double"), F.col("r.flagged")).alias("precision"),
+        "r.fraud_total",
+        F.try_divide(F.col("r.fraud_flagged").cast("double"), F.col("r.fraud_total")).alias("recall"),
+    )
+
+
+def model_detection_quality(ml_scores: DataFrame, tx: DataFrame) -> DataFrame:
+    """Fraud among stored anomaly scores, per documented risk band (High, Medium, Normal).
+
+    Each score is matched to its own payment by ``tx_id``.
+    """
+    labels = tx.select(F.col("tx_id").alias("_label_tx"), F.col("isFraud").alias("_fraud"))
+    scored = label_risk(ml_scores, DOCUMENTED_BANDS).join(labels, F.col("tx_id") == F.col("_label_tx"), "left")
+    return scored.groupBy("risk_level").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.sum((F.col("_fraud") == 1).cast("int")).cast("bigint").alias("fraud"),
+        F.try_divide(F.sum((F.col("_fraud") == 1).cast("int")).cast("double"), F.count(F.lit(1))).alias(
+            "precision"
+        ),
+    )
+
+
 # DuckDB SQL stating each report over views named like the tables.
 SCORED_ALERTS_SQL = """
 SELECT a.alert_id, a.customer_id AS client_id, a.rule_name AS alert_type, a.detection_date, a.amount,
@@ -365,3 +434,13 @@ SELECT ids.customer_id, COALESCE(r.n, 0) AS rule_alert_count, COALESCE(r.d, 0) A
          AS sources
 FROM ids LEFT JOIN r USING (customer_id) LEFT JOIN s USING (customer_id) LEFT JOIN a USING (customer_id)
 """
+
+MODEL_DETECTION_QUALITY_SQL = """
+SELECT CASE WHEN s.anomaly_score >= 0.7 THEN 'High' WHEN s.anomaly_score >= 0.5 THEN 'Medium' ELSE 'Normal' END
+         AS risk_level,
+       COUNT(*) AS scored,
+       CAST(SUM(CASE WHEN p.isFraud = 1 THEN 1 ELSE 0 END) AS BIGINT) AS fraud,
+       SUM(CASE WHEN p.isFraud = 1 THEN 1 ELSE 0 END) / COUNT(*) AS precision
+FROM ml_scores s LEFT JOIN payments p ON p.tx_id = s.tx_id
+GROUP BY 1
+"""

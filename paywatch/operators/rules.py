@@ -471,3 +471,24 @@ SELECT CAST(row_number() OVER (ORDER BY rule_pos, customer_id, key_step NULLS FI
             + (SELECT COALESCE(MAX(alert_id), 0) FROM rule_alerts) AS BIGINT) AS alert_id, {_ALERT_COLS_SQL}
 FROM fresh
 """
+
+RULE_DETECTION_QUALITY_SQL = f"""
+WITH h AS ({TRANSACTION_RULE_HITS_SQL}),
+l AS (SELECT h.*, p.isFraud = 1 AS fraud FROM h LEFT JOIN payments p ON p.tx_id = h.tx_id),
+t AS (SELECT CAST(COALESCE(SUM(CASE WHEN isFraud = 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS fraud_total FROM payments),
+r AS (
+  SELECT 'Structuring_Detection' AS rule_name, COUNT(*) FILTER (WHERE structuring) AS flagged,
+         COUNT(*) FILTER (WHERE structuring AND fraud) AS fraud_flagged FROM l
+  UNION ALL SELECT 'Velocity_Abuse', COUNT(*) FILTER (WHERE velocity), COUNT(*) FILTER (WHERE velocity AND fraud) FROM l
+  UNION ALL SELECT 'Round_Amount_Pattern', COUNT(*) FILTER (WHERE round_amount),
+         COUNT(*) FILTER (WHERE round_amount AND fraud) FROM l
+  UNION ALL SELECT 'Beneficiary_Rotation', COUNT(*) FILTER (WHERE beneficiary_rotation),
+         COUNT(*) FILTER (WHERE beneficiary_rotation AND fraud) FROM l
+  UNION ALL SELECT 'Any_Rule', COUNT(*), COUNT(*) FILTER (WHERE fraud) FROM l
+)
+SELECT rule_name, CAST(flagged AS BIGINT) AS flagged, CAST(fraud_flagged AS BIGINT) AS fraud_flagged,
+       CASE WHEN flagged = 0 THEN NULL ELSE fraud_flagged / flagged END AS precision,
+       fraud_total,
+       CASE WHEN fraud_total = 0 THEN NULL ELSE fraud_flagged / fraud_total END AS recall
+FROM r, t
+"""

@@ -442,3 +442,14 @@ def export_ml_anomalies_csv(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "export")
     path = export_csv(ml_alert_risk_levels(spark, root), folder, "ml_anomalies", AS_OF)
     return read_csv(spark, path, S.ANOMALY_EXPORT)
+
+
+def rule_detection_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of each rule, and of any rule, against the payments' fraud labels."""
+    tx = payments(spark, root)
+    return P.rule_detection_quality(tx, R.transaction_rule_hits(tx))
+
+
+def model_detection_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud share among stored anomaly scores per documented risk band."""
+    return P.model_detection_quality(ml_scores_table(spark, root), payments(spark, root))

@@ -32,6 +32,8 @@ JVM_ONLY = [
     C.customer_alert_overlap,
     C.model_features,
     C.recent_batch,
+    C.rule_detection_quality,
+    C.model_detection_quality,
 ]
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
+from paywatch.operators import rules as R
 from paywatch.plans import catalog as C
 
 from .conftest import duck, duck_rows, rows_of, sf_dir
@@ -41,6 +42,8 @@ CASES = [
     (C.alert_statistics, P.ALERT_STATISTICS_SQL),
     (C.customer_alert_history, P.CUSTOMER_ALERT_HISTORY_SQL),
     (C.customer_alert_overlap, P.CUSTOMER_ALERT_OVERLAP_SQL),
+    (C.rule_detection_quality, R.RULE_DETECTION_QUALITY_SQL),
+    (C.model_detection_quality, P.MODEL_DETECTION_QUALITY_SQL),
 ]
 
 
