@@ -165,3 +165,11 @@ def test_unkeyed_lines_keep_file_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(t, s, ty, o) for t, s, ty, _, o, _ in ROWS]
+
+
+def test_command_line_ingest(spark, tmp_path):
+    from paywatch.__main__ import main
+
+    Csv.write_csv(boundary_payments(spark), str(tmp_path / "landed"))
+    report = main(["ingest", "--files", str(tmp_path / "landed"), "--table", str(tmp_path / "tx.parquet")])
+    assert report["rows"] == 34
