@@ -186,3 +186,19 @@ def test_distributed_growth_gives_the_same_forest(spark):
     b = spread.toPandas().sort_values(key).reset_index(drop=True)
     assert psi == psi2 == 480
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_distributed_growth_down_to_the_depth_limit(spark):
+    rng = np.random.default_rng(9)
+    data = pd.DataFrame(rng.normal(size=(12, 2)), columns=["a", "b"])
+    data.insert(0, "tx_id", np.arange(12, dtype=np.int64))
+    df = spark.createDataFrame(data)
+    local, psi = Fo.fit_forest(df, ["a", "b"], trees=2, max_samples=8, seed=1)
+    # A bound of 0 rows keeps every node on the distributed path until its leaves.
+    spread, _ = Fo.fit_forest(df, ["a", "b"], trees=2, max_samples=8, seed=1, max_group_rows=0)
+    key = ["tree_id", "node_id"]
+    pd.testing.assert_frame_equal(
+        local.toPandas().sort_values(key).reset_index(drop=True),
+        spread.toPandas().sort_values(key).reset_index(drop=True),
+        check_dtype=False,
+    )
