@@ -78,8 +78,10 @@ def velocity_hits(tx: DataFrame, min_amount: float = 100000, max_gap: int = 2) -
         "nameOrig", "step", "tx_id", "amount"
     )
     steps = qualifying.groupBy("nameOrig", "step").agg(F.min("tx_id").alias("first_tx"))
+    # Offsets 1 .. max_gap; none when only same-step predecessors count.
+    offsets = F.sequence(F.lit(1), F.lit(max_gap)) if max_gap >= 1 else F.array().cast("array<int>")
     earlier = (
-        steps.select("nameOrig", F.col("step").alias("src"), F.explode(F.sequence(F.lit(1), F.lit(max_gap))).alias("d"))
+        steps.select("nameOrig", F.col("step").alias("src"), F.explode(offsets).alias("d"))
         .select("nameOrig", (F.col("src") + F.col("d")).alias("step"), "src")
         .groupBy("nameOrig", "step")
         .agg(F.max("src").alias("earlier_step"))

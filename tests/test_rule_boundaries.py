@@ -115,3 +115,11 @@ def test_rule_hit_counts_with_no_hits(spark):
     tx = boundary_payments(spark).limit(0)
     counts = {r["rule_name"]: (r["hits"], r["alerts"]) for r in R.rule_hit_counts(tx).collect()}
     assert counts == {name: (0, 0) for name in S.RULE_ORDER}
+
+
+def test_velocity_gap_parameter(spark):
+    tx = boundary_payments(spark)
+    same_step_only = sorted(r["tx_id"] for r in R.velocity_hits(tx, max_gap=0).collect())
+    assert same_step_only == [12]
+    wider = sorted(r["tx_id"] for r in R.velocity_hits(tx, max_gap=3).collect())
+    assert wider == [12, 13, 15]
