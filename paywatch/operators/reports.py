@@ -319,6 +319,34 @@ def model_detection_quality(ml_scores: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
+def customer_alert_timeline(rule_alerts: DataFrame, ml_alerts: DataFrame) -> DataFrame:
+    """Per customer and run date: rule alerts, distinct rules, and model alerts side by side.
+
+    Model alerts count only ``ML_Anomaly`` rows; their text dates become
+    dates.  One aggregation over the union of both tables, keyed by
+    (customer, date), so no customer's history meets in one task.
+    """
+    rules = rule_alerts.select(
+        F.col("customer_id"),
+        F.col("detection_date"),
+        F.lit(1).alias("rule_alerts"),
+        F.col("rule_name"),
+        F.lit(0).alias("ml_alerts"),
+    )
+    model = ml_alerts.filter(F.col("alert_type") == S.ML_ANOMALY).select(
+        F.col("client_id").alias("customer_id"),
+        F.to_date("detection_date", "yyyy-MM-dd").alias("detection_date"),
+        F.lit(0).alias("rule_alerts"),
+        F.lit(None).cast("string").alias("rule_name"),
+        F.lit(1).alias("ml_alerts"),
+    )
+    return rules.unionByName(model).groupBy("customer_id", "detection_date").agg(
+        F.sum("rule_alerts").cast("bigint").alias("rule_alerts"),
+        F.countDistinct("rule_name").alias("distinct_rules"),
+        F.sum("ml_alerts").cast("bigint").alias("ml_alerts"),
+    )
+
+
 # DuckDB SQL stating each report over views named like the tables.
 SCORED_ALERTS_SQL = """
 SELECT a.alert_id, a.customer_id AS client_id, a.rule_name AS alert_type, a.detection_date, a.amount,
@@ -444,3 +472,15 @@ SELECT CASE WHEN s.anomaly_score >= 0.7 THEN 'High' WHEN s.anomaly_score >= 0.5
 FROM ml_scores s LEFT JOIN payments p ON p.tx_id = s.tx_id
 GROUP BY 1
 """
+
+CUSTOMER_ALERT_TIMELINE_SQL = """
+WITH u AS (
+  SELECT customer_id, detection_date, 1 AS r, rule_name, 0 AS m FROM rule_alerts
+  UNION ALL
+  SELECT client_id, CAST(strptime(detection_date, '%Y-%m-%d') AS DATE), 0, NULL, 1
+  FROM ml_alerts WHERE alert_type = 'ML_Anomaly'
+)
+SELECT customer_id, detection_date, CAST(SUM(r) AS BIGINT) AS rule_alerts,
+       COUNT(DISTINCT rule_name) AS distinct_rules, CAST(SUM(m) AS BIGINT) AS ml_alerts
+FROM u GROUP BY customer_id, detection_date
+"""

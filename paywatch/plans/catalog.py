@@ -453,3 +453,8 @@ def rule_detection_quality(spark: SparkSession, root: str) -> DataFrame:
 def model_detection_quality(spark: SparkSession, root: str) -> DataFrame:
     """Fraud share among stored anomaly scores per documented risk band."""
     return P.model_detection_quality(ml_scores_table(spark, root), payments(spark, root))
+
+
+def customer_alert_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Rule and model alerts per customer and run date, for case review over time."""
+    return P.customer_alert_timeline(rule_alerts_table(spark, root), ml_alerts_table(spark, root))

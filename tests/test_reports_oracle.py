@@ -44,6 +44,7 @@ CASES = [
     (C.customer_alert_overlap, P.CUSTOMER_ALERT_OVERLAP_SQL),
     (C.rule_detection_quality, R.RULE_DETECTION_QUALITY_SQL),
     (C.model_detection_quality, P.MODEL_DETECTION_QUALITY_SQL),
+    (C.customer_alert_timeline, P.CUSTOMER_ALERT_TIMELINE_SQL),
 ]
 
 
