@@ -40,6 +40,11 @@ class ModelSettings:
     contamination: float = 0.005
     seed: int = 42
     every: int = 10
+    # Most rows any task holds while growing trees; larger training sets grow
+    # their top levels as distributed aggregations.
+    max_group_rows: int = 1_000_000
+    # Most forest nodes broadcast for one scoring pass.
+    max_broadcast_nodes: int = 4_000_000
 
 
 @dataclass
@@ -69,6 +74,7 @@ def fit_model(numbered: DataFrame, model_path: str, settings: ModelSettings = Mo
         settings.max_samples,
         settings.seed,
         n_rows=n_train,
+        max_group_rows=settings.max_group_rows,
     )
     nodes = save_nodes(nodes, model_path)
     model = ForestModel(scaler, nodes, settings.trees, psi, settings.seed, settings.contamination, float("nan"))
@@ -82,7 +88,12 @@ def train_and_score(
     numbered = prepared_features(tx)
     model, scaled = fit_model(numbered, model_path, settings)
     scored = raw_scores(
-        scaled, model.nodes, model.psi, S.FEATURES, keep=["tx_id", "row_id", "step", "nameOrig"]
+        scaled,
+        model.nodes,
+        model.psi,
+        S.FEATURES,
+        max_broadcast_nodes=settings.max_broadcast_nodes,
+        keep=["tx_id", "row_id", "step", "nameOrig"],
     )
     scored = materialize(scored, "scored")
     model.score_offset = A.training_offset(scored, settings.contamination, settings.every)
