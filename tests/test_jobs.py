@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from paywatch.operators import reports as P
 from paywatch.operators import scoring as Sc
 from paywatch.plans import catalog as C
 from paywatch.plans import jobs as J
+from paywatch.plans import training as T
 from paywatch.plans.training import ModelSettings
 from paywatch.sources.model_store import load_model, save_model
 
@@ -83,3 +85,20 @@ def test_monitoring_run_fails_on_a_failing_step(spark, tmp_path):
     tx = spark.createDataFrame(rows, S.TRANSACTIONS)
     with pytest.raises(Exception):
         J.run_monitoring(tx, str(tmp_path / "warehouse"), "2026-04-02", ModelSettings())
+
+
+def test_training_bound_does_not_change_the_scores(spark, tmp_path):
+    # Payments made up for the test: a few hundred rows with a handful of outliers.
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(1, 801):
+        amount = float(round(rng.lognormal(8, 1), 2)) if i % 97 else 5_000_000.0 + i
+        rows.append((i, i % 24 + 1, ["PAYMENT", "TRANSFER", "CASH_OUT"][i % 3], amount, f"C{i % 40}",
+                     float(round(rng.uniform(0, 1e5), 2)), 0.0, f"M{i % 7}", 0.0, 0.0, 0, 0))
+    tx = spark.createDataFrame(rows, S.TRANSACTIONS)
+    small = ModelSettings(trees=10, max_group_rows=50)
+    default = ModelSettings(trees=10)
+    a = T.train_and_score(tx, str(tmp_path / "a" / "model"), str(tmp_path / "a" / "scores.parquet"), default)
+    b = T.train_and_score(tx, str(tmp_path / "b" / "model"), str(tmp_path / "b" / "scores.parquet"), small)
+    assert a.model.score_offset == b.model.score_offset
+    assert sorted(tuple(r) for r in a.ml_scores.collect()) == sorted(tuple(r) for r in b.ml_scores.collect())
