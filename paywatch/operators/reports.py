@@ -312,8 +312,8 @@ def model_detection_quality(ml_scores: DataFrame, tx: DataFrame) -> DataFrame:
     scored = label_risk(ml_scores, DOCUMENTED_BANDS).join(labels, F.col("tx_id") == F.col("_label_tx"), "left")
     return scored.groupBy("risk_level").agg(
         F.count(F.lit(1)).alias("scored"),
-        F.sum((F.col("_fraud") == 1).cast("int")).cast("bigint").alias("fraud"),
-        F.try_divide(F.sum((F.col("_fraud") == 1).cast("int")).cast("double"), F.count(F.lit(1))).alias(
+        F.count_if(F.col("_fraud") == 1).alias("fraud"),
+        F.try_divide(F.count_if(F.col("_fraud") == 1).cast("double"), F.count(F.lit(1))).alias(
             "precision"
         ),
     )

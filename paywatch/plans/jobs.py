@@ -108,8 +108,14 @@ def write_ml_alerts(batch: DataFrame, path: str) -> DataFrame:
 
     Only the ``ML_Anomaly`` partition is overwritten (dynamic partition
     overwrite), so alerts of other types stay as they are, copies
-    included; an empty batch writes no partition and changes nothing.
+    included; an empty batch writes no partition and changes nothing.  A table
+    that isn't partitioned by ``alert_type`` raises ``ValueError`` before anything is written.
     """
+    spark = batch.sparkSession
+    if table_exists(spark, path):
+        files = spark.read.schema(S.ML_ALERTS).parquet(path).inputFiles()
+        if any("/alert_type=" not in f for f in files):
+            raise ValueError(f"{path} is not partitioned by alert_type; write it with create_ml_alerts_table first")
     rows = batch.select(
         "client_id", "anomaly_score", F.lit(S.ML_ANOMALY).alias("alert_type"), "risk_score", "detection_date"
     )

@@ -8,7 +8,9 @@ reads back unchanged and null stays distinct from the empty string.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +62,27 @@ def _checked_cast(name: str, dtype: T.DataType):
     return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value).cast(dtype).alias(name)
 
 
+def _file_header(spark: SparkSession, file: str) -> tuple[str, tuple[str, ...]]:
+    """A file's path as Spark reads it, and the column names in its first line (none if it is empty)."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        lines = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        first = jvm.java.io.BufferedReader(lines).readLine()
+    finally:
+        stream.close()
+    return path.toString(), tuple(next(csv.reader([first]))) if first else ()
+
+
 def read_payment_files(
     spark: SparkSession, path: str, schema: T.StructType = S.TRANSACTIONS, key: str = "tx_id"
 ) -> DataFrame:
     """Read landed payment CSV files into the declared schema.
 
-    Columns are bound by header name, not position.  A header lacking a
+    Columns are bound by the header of each file, not by position, so files
+    may order their columns differently.  A header lacking a
     required column, or a value that does not parse to its type, stops the
     job with an error; a missing path does too.  Nothing is trimmed,
     case-folded, merged or dropped.  Without a ``key`` column, lines are
@@ -73,18 +90,29 @@ def read_payment_files(
     """
     # Payment lines never span lines, so the files are read splittable
     # (multi-line parsing would put each whole file in one task).
-    raw = spark.read.options(**_READ).option("multiLine", "false").option("inferSchema", "false").csv(path)
-    missing = [f.name for f in schema.fields if f.name != key and f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"landed files at {path} lack columns {missing}")
-    if key not in raw.columns:
-        located = raw.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-        )
-        raw = number_rows(located, ["_file", "_block", "_line"], id_col=key).drop("_file", "_block", "_line")
+    reader = spark.read.options(**_READ).option("multiLine", "false").option("inferSchema", "false")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in reader.csv(path).inputFiles():
+        name, header = _file_header(spark, file)
+        if header:
+            by_header.setdefault(header, []).append(name)
+    required = [f.name for f in schema.fields if f.name != key]
+    for header, files in by_header.items():
+        if missing := [c for c in required if c not in header]:
+            raise ValueError(f"landed files {files[:3]} lack columns {missing}")
+    if not by_header:
+        raise ValueError(f"landed files at {path} have no header")
+    keyed = all(key in header for header in by_header)
+    wanted = [*required, key] if keyed else required
+    place = [] if keyed else [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    ]
+    parts = [reader.csv(files).select(*wanted, *place) for files in by_header.values()]
+    raw = reduce(DataFrame.unionByName, parts)
+    if not keyed:
+        raw = number_rows(raw, ["_file", "_block", "_line"], id_col=key).drop("_file", "_block", "_line")
     return raw.select(*[_checked_cast(f.name, f.dataType) for f in schema.fields])
 
 

@@ -173,3 +173,24 @@ def test_command_line_ingest(spark, tmp_path):
     Csv.write_csv(boundary_payments(spark), str(tmp_path / "landed"))
     report = main(["ingest", "--files", str(tmp_path / "landed"), "--table", str(tmp_path / "tx.parquet")])
     assert report["rows"] == 34
+
+
+def test_each_landed_file_is_read_by_its_own_header(spark, tmp_path):
+    names = [f.name for f in S.TRANSACTIONS.fields]
+    row = dict.fromkeys(names, "1") | {"type": "PAYMENT", "nameOrig": "C1", "nameDest": "M1", "oldbalanceOrg": "5", "newbalanceOrig": "9"}
+    for number, order in enumerate([names, names[::-1]]):
+        (tmp_path / f"{number}.csv").write_text(",".join(order) + "\n" + ",".join(row[c] for c in order) + "\n")
+    rows = Csv.read_payment_files(spark, str(tmp_path)).collect()
+    assert [(r.oldbalanceOrg, r.newbalanceOrig) for r in rows] == [(5.0, 9.0)] * 2
+    (tmp_path / "2.csv").write_text(",".join(names).replace("newbalanceOrig", "surcharge") + "\n")
+    with pytest.raises(ValueError, match="newbalanceOrig"):
+        Csv.read_payment_files(spark, str(tmp_path))
+
+
+def test_flat_alert_table_is_left_alone(spark, tmp_path):
+    path = str(tmp_path / "alerts")
+    rows = spark.createDataFrame([("C1", None, "Analyst_Referral", 60, "2026-01-01")], S.ML_ALERTS)
+    rows.write.parquet(path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        J.write_ml_alerts(rows, path)
+    assert spark.read.parquet(path).count() == 1
