@@ -87,9 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             first = (total - 1) % capacity + 1
             start = np.where(piece == 0, 0, first[row] + (piece - 1) * capacity)
             length = np.where(piece == 0, first[row], capacity)
-            data = ids.astype("<u4").tobytes()
-            low = 4 * (offsets[row] + start)
-            crc = [zlib.crc32(data[a:b]) for a, b in zip(low.tolist(), (low + 4 * length).tolist())]
+            ids, low = ids.astype("<u4", copy=False), offsets[row] + start
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(low.tolist(), (low + length).tolist())]
             order = np.argsort(length, kind="stable")
             again = np.arange(len(order)) - np.searchsorted(length[order], length[order])
             rank = np.empty(len(order), np.int64)

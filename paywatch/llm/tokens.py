@@ -18,6 +18,8 @@ from paywatch.llm import texts as X
 # White space beyond ASCII, in UTF-8. Texts with any of it are encoded whole.
 WIDE_SPACES = ("\x85", "\xa0", " ", *map(chr, range(0x2000, 0x200B)), " ", " ", " ", " ", "　")
 WORDS_PER_TEXT = 2000
+# Encodings take far more memory than their ids, so few are held at once.
+TEXTS_PER_CALL = 8
 
 
 def default_tokenizer() -> str:
@@ -64,7 +66,11 @@ class Encoder:
         n = int(joined.sum())
         runs = [range(i, min(i + WORDS_PER_TEXT, n)) for i in range(0, n, WORDS_PER_TEXT)] + [range(i, i + 1) for i in range(n, len(strings))]
         texts = [b"".join(strings[r.start : r.stop]).decode() for r in runs]
-        new = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)])
+        new = np.concatenate([
+            np.array(e.ids, np.uint32)
+            for at in range(0, len(texts), TEXTS_PER_CALL)
+            for e in self.tokenizer.encode_batch(texts[at : at + TEXTS_PER_CALL], add_special_tokens=False)
+        ])
         ends = np.searchsorted(np.cumsum(self.token_bytes[new]), np.cumsum([len(w) for w in strings])) + 1
         size = np.diff(ends, prepend=0)
         at = ends - size + len(self.ids)
@@ -76,7 +82,7 @@ class Encoder:
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows with ``end_id`` after each, and the offset of each row; null is an empty text."""
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at, to, data, offsets in X.slices(column, 4 * X.SLICE_BYTES):
+        for at, to, data, offsets in X.slices(column):
             part, count = self._slice(column.slice(at, to - at), data, offsets, end_id)
             ids.append(part)
             counts.append(count)
