@@ -258,7 +258,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, min_perce
 
     counts = candidates.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     members = candidates.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    sets = _with_sets(docs.select(F.col("doc_id").alias("node"), "text").join(members, "node"), shingle_words)
+    texts = X.mark_possible(docs.select(F.col("doc_id").alias("node"), "text"), members.select("node"), "node").where("possible")
+    sets = _with_sets(texts.join(members, "node"), shingle_words)
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.xxhash64("component", F.least("block", other), F.greatest("block", other)),

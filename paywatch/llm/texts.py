@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
@@ -154,3 +155,32 @@ def with_columns(df: DataFrame, columns: dict[str, str], worker: Callable[[], Ca
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in places] + [out[k] for k in columns], names)
 
     return df.mapInArrow(run, T.StructType(kept + new.fields))
+
+
+FILTER_BITS = 1 << 24
+
+
+def mark_possible(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Add ``possible``: false only for rows whose ``key`` isn't among ``ids`` (one column).
+
+    Rows ruled out need no shuffle to be joined with ``ids``.  The bit array
+    behind it has a fixed size, so with very many ids it rules out fewer rows.
+    """
+    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(FILTER_BITS)) + 1
+    name = ids.columns[0]
+    found = ids.select(place(name).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")
+    )
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in found.toLocalIterator():
+        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = df.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def worker():
+        def compute(batch: pa.RecordBatch) -> dict:
+            at = batch.column("possible").to_numpy() - 1
+            return {"possible": pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)}
+
+        return compute
+
+    return with_columns(df.withColumn("possible", place(key)), {"possible": "boolean"}, worker)
