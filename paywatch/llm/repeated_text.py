@@ -117,8 +117,9 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
 
 def _ranked(values: np.ndarray) -> np.ndarray:
     order = np.argsort(values)
+    ordered = values[order]
     new = np.zeros(len(values), np.uint64)
-    new[1:] = values[order][1:] != values[order][:-1]
+    new[1:] = ordered[1:] != ordered[:-1]
     out = np.empty(len(values), np.uint64)
     out[order] = np.cumsum(new)
     return out
@@ -197,8 +198,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, keep_first: bool =
     single = found.join(copies.select("doc_id", *same_text), ["doc_id", *same_text]).dropDuplicates(["doc_id", *same_text])
     runs = single.select("doc_id", F.explode(F.arrays_zip("keys", "first", "last", "weight")).alias("r")).select("doc_id", "r.*")
     shared = runs.groupBy("keys").agg(F.sum("weight").alias("n")).where("n > 1").select("keys")
-    wanted = runs.join(shared, "keys").groupBy("doc_id").agg(F.collect_list(F.struct("keys", "first", "last")).alias("runs"))
-    pieces = docs.join(wanted, "doc_id").mapInArrow(lambda b: _cut(b, length), "key bigint, doc_id bigint, first bigint, piece binary")
+    wanted = materialize(runs.join(shared, "keys").groupBy("doc_id").agg(F.collect_list(F.struct("keys", "first", "last")).alias("runs")), "shared-stretches")
+    pieces = X.mark_possible(docs, wanted.select("doc_id"), "doc_id").where("possible").join(wanted, "doc_id").mapInArrow(lambda b: _cut(b, length), "key bigint, doc_id bigint, first bigint, piece binary")
     matches = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_match(length, keep_first), "doc_id bigint, begin bigint, end bigint")
     spans = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
@@ -206,7 +207,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, keep_first: bool =
     todo = found.select("doc_id", *same_text).distinct().join(plan, same_text).where("copies > 1 OR spans IS NOT NULL")
     all_of_it = F.array(F.struct(F.lit(0).cast("bigint").alias("begin"), F.col("n_bytes").alias("end")))
     gone = F.when((F.col("copies") > 1) & (F.lit(not keep_first) | (F.col("doc_id") != F.col("first_id"))), all_of_it).otherwise(F.col("spans"))
-    cuts = todo.select("doc_id", "text_a", "text_b", gone.alias("spans"))
+    cuts = materialize(todo.select("doc_id", "text_a", "text_b", gone.alias("spans")), "cuts")
 
     def worker():
         def compute(batch: pa.RecordBatch) -> dict:
@@ -231,7 +232,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, keep_first: bool =
 
         return compute
 
-    joined = _text_ids(docs).join(cuts, ["doc_id", "text_a", "text_b"], "left")
+    marked = _text_ids(X.mark_possible(docs, cuts.select("doc_id"), "doc_id"))
+    whole = marked.where("NOT possible").withColumn("spans", F.lit(None).cast(cuts.schema["spans"].dataType))
+    joined = marked.where("possible").join(cuts, ["doc_id", "text_a", "text_b"], "left").unionByName(whole)
     out = X.with_columns(joined, {"kept": "binary", "n_removed": "bigint", "n_spans": "bigint"}, worker)
     return out.select(F.when(F.col("doc_id") != -(2**63), F.col("doc_id")).alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")
 
