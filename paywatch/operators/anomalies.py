@@ -9,6 +9,7 @@ get a normalised score from 0 (mildest) to 1 (worst) within one run.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,6 +133,43 @@ def training_offset(scored: DataFrame, contamination: float = 0.005, every: int
     return offset
 
 
+def compare_contamination(
+    scored: DataFrame, tx: DataFrame, rates: Sequence[float] = (0.002, 0.005, 0.01), every: int = 10
+) -> DataFrame:
+    """Per contamination rate, the threshold it sets, the rows it flags and the known fraud among them.
+
+    ``scored`` holds the raw scores of every positive payment under one model;
+    ``tx`` the payments with their labels.  Labels are joined only for the
+    rows that the highest rate flags.
+    """
+    offsets = [training_offset(scored, rate, every) for rate in rates]
+    fraud = tx.filter((F.col("isFraud") == 1) & (F.col("amount") > 0)).select("tx_id", F.lit(True).alias("_fraud"))
+    worst = scored.filter(F.col("raw_score") < F.lit(max(offsets))).select("tx_id", "raw_score")
+    worst = worst.join(fraud, "tx_id", "left")
+    flagged = [F.col("raw_score") < F.lit(offset) for offset in offsets]
+    counts = worst.agg(
+        *[F.count_if(f).alias(f"n{i}") for i, f in enumerate(flagged)],
+        *[F.count_if(f & F.col("_fraud").isNotNull()).alias(f"f{i}") for i, f in enumerate(flagged)],
+    ).first()
+    n, known = scored.count(), fraud.count()
+    rows = [
+        (float(rate), offset, n, counts[f"n{i}"], counts[f"f{i}"], known)
+        for i, (rate, offset) in enumerate(zip(rates, offsets))
+    ]
+    table = scored.sparkSession.createDataFrame(
+        rows, "contamination double, threshold double, scored bigint, flagged bigint, fraud_flagged bigint, known bigint"
+    )
+    return table.select(
+        "contamination",
+        "threshold",
+        "scored",
+        "flagged",
+        "fraud_flagged",
+        F.try_divide(F.col("fraud_flagged").cast("double"), F.col("flagged")).alias("precision"),
+        F.try_divide(F.col("fraud_flagged").cast("double"), F.col("known")).alias("recall"),
+    )
+
+
 def normalize_scores(flagged: DataFrame) -> DataFrame:
     """Anomalies only, as the anomaly scores table: ``(hi - decision) / (hi - lo)``.
 

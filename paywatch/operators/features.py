@@ -8,12 +8,14 @@ deviation replaced by 1.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywatch import schemas as S
+from paywatch.functions.money import cents
 from paywatch.operators.numbering import number_rows
 
 
@@ -69,18 +71,25 @@ class Scaler:
 def fit_scaler(train: DataFrame, features: tuple[str, ...] = S.FEATURES) -> Scaler:
     """Mean and population deviation of each feature over the training rows.
 
-    One global aggregation, combined map-side; only twelve numbers reach
-    the driver.  A zero (or undefined) deviation becomes 1.
+    Features have at most two decimals, so their values and squares are
+    summed exactly in whole cents: the same rows give the same scaler, and
+    so the same forest, however they are partitioned.  One global
+    aggregation, combined map-side; only eighteen numbers reach the driver.
+    A zero deviation becomes 1.
     """
     aggs = []
     for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}"), F.count(f).alias(f"n_{f}")]
+        c = cents(F.col(f)).cast("decimal(19,0)")
+        aggs += [F.sum(c).alias(f"sum_{f}"), F.sum(c * c).alias(f"squares_{f}"), F.count(f).alias(f"n_{f}")]
     row = train.agg(*aggs).first()
     if row is None or row[f"n_{features[0]}"] == 0:
         raise ValueError("cannot fit the scaler on an empty training set")
-    means = tuple(float(row[f"m_{f}"]) for f in features)
-    scales = tuple(float(row[f"s_{f}"]) if row[f"s_{f}"] else 1.0 for f in features)
-    return Scaler(tuple(features), means, scales, int(row[f"n_{features[0]}"]))
+    means, scales = [], []
+    for f in features:
+        n, total, squares = (int(row[f"{part}_{f}"]) for part in ("n", "sum", "squares"))
+        means.append(total / (100 * n))
+        scales.append(math.sqrt((n * squares - total * total) / (100 * n) ** 2) or 1.0)
+    return Scaler(tuple(features), tuple(means), tuple(scales), int(row[f"n_{features[0]}"]))
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:

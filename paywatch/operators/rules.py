@@ -20,6 +20,9 @@ steps before it through joins keyed on (sender, step).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,22 +36,59 @@ CASH_TYPES = ("CASH_OUT", "TRANSFER")
 ROTATION_TYPES = ("TRANSFER", "PAYMENT")
 
 
+@dataclass(frozen=True)
+class RuleSettings:
+    """Which rules run, and their thresholds; the defaults are the documented ones."""
+
+    rules: tuple[str, ...] = S.RULE_ORDER
+    structuring_low: float = 1000
+    structuring_high: float = 50000
+    structuring_min_count: int = 2
+    structuring_min_total: float = 5000
+    velocity_min_amount: float = 100000
+    velocity_max_gap: int = 2
+    round_unit: float = 100000
+    round_min_amount: float = 100000
+    rotation_min_recipients: int = 5
+    rotation_min_count: int = 5
+
+    def __post_init__(self):
+        if not self.rules or set(self.rules) - set(S.RULE_ORDER):
+            raise ValueError(f"rules must be one or more of {S.RULE_ORDER}, not {self.rules}")
+
+
 def _is_cash(tx_type: Column) -> Column:
     return tx_type.isin(*CASH_TYPES)
 
 
+def _has_recipient() -> Column:
+    return F.col("nameDest").isNotNull() & (F.col("nameDest") != "")
+
+
+def _fraud_count() -> Column:
+    return F.count_if(F.col("isFraud") == 1).alias("fraud_count")
+
+
 def structuring_hits(
-    tx: DataFrame, low: float = 1000, high: float = 50000, min_count: int = 2, min_total: float = 5000
+    tx: DataFrame,
+    low: float = 1000,
+    high: float = 50000,
+    min_count: int = 2,
+    min_total: float = 5000,
+    with_fraud: bool = False,
 ) -> DataFrame:
     """Senders with several mid-sized cash-outs or transfers in one step.
 
     Rows qualify when ``low < amount < high``; they are grouped by sender
     and step (adjacent steps never combine) and a group is a hit with at
     least ``min_count`` rows and a total strictly above ``min_total``.
+    ``with_fraud`` adds ``fraud_count``, the group's rows labelled as fraud.
     """
     qualifying = tx.filter(_is_cash(F.col("type")) & (F.col("amount") > low) & (F.col("amount") < high))
     groups = qualifying.groupBy("nameOrig", "step").agg(
-        F.count(F.lit(1)).alias("tx_count"), sum_cents(F.col("amount")).alias("total_cents")
+        F.count(F.lit(1)).alias("tx_count"),
+        sum_cents(F.col("amount")).alias("total_cents"),
+        *([_fraud_count()] if with_fraud else []),
     )
     min_total_cents = int(round(min_total * 100))
     return groups.filter((F.col("tx_count") >= min_count) & (F.col("total_cents") > min_total_cents)).select(
@@ -57,10 +97,13 @@ def structuring_hits(
         "tx_count",
         from_cents(F.col("total_cents")).alias("total_amount"),
         (from_cents(F.col("total_cents")) / F.col("tx_count")).alias("avg_amount"),
+        *(["fraud_count"] if with_fraud else []),
     )
 
 
-def velocity_hits(tx: DataFrame, min_amount: float = 100000, max_gap: int = 2) -> DataFrame:
+def velocity_hits(
+    tx: DataFrame, min_amount: float = 100000, max_gap: int = 2, with_fraud: bool = False
+) -> DataFrame:
     """Large cash-outs or transfers soon after the sender's previous large one.
 
     Only rows with ``amount > min_amount`` take part; other rows neither
@@ -72,10 +115,12 @@ def velocity_hits(tx: DataFrame, min_amount: float = 100000, max_gap: int = 2) -
     first of its (sender, step) group; otherwise it is the last row of the
     latest earlier step, so only the steps ``step - max_gap .. step - 1``
     need looking at.  That turns the per-sender window into aggregations
-    and joins keyed on (sender, step).
+    and joins keyed on (sender, step).  ``with_fraud`` adds ``fraud_count``,
+    1 for a row labelled as fraud.
     """
+    fraud = [F.col("isFraud").eqNullSafe(1).cast("bigint").alias("fraud_count")] if with_fraud else []
     qualifying = tx.filter(_is_cash(F.col("type")) & (F.col("amount") > min_amount)).select(
-        "nameOrig", "step", "tx_id", "amount"
+        "nameOrig", "step", "tx_id", "amount", *fraud
     )
     steps = qualifying.groupBy("nameOrig", "step").agg(F.min("tx_id").alias("first_tx"))
     # Offsets 1 .. max_gap; none when only same-step predecessors count.
@@ -99,39 +144,46 @@ def velocity_hits(tx: DataFrame, min_amount: float = 100000, max_gap: int = 2) -
             "amount",
             "prev_step",
             (F.col("step") - F.col("prev_step")).cast("int").alias("time_diff"),
+            *(["fraud_count"] if with_fraud else []),
         )
     )
 
 
-def round_amount_hits(tx: DataFrame, unit: float = 100000, min_amount: float = 100000) -> DataFrame:
+def round_amount_hits(
+    tx: DataFrame, unit: float = 100000, min_amount: float = 100000, with_fraud: bool = False
+) -> DataFrame:
     """Cash-outs and transfers of at least ``min_amount`` that are exact multiples of ``unit``.
 
     Judged on whole cents, so 200000.01 is not a multiple of 100000.
+    ``with_fraud`` adds ``fraud_count``, 1 for a row labelled as fraud.
     """
     unit_cents = int(round(unit * 100))
+    fraud = [F.col("isFraud").eqNullSafe(1).cast("bigint").alias("fraud_count")] if with_fraud else []
     return tx.filter(
         _is_cash(F.col("type"))
         & (F.col("amount") >= min_amount)
         & (cents(F.col("amount")) % F.lit(unit_cents) == 0)
-    ).select(F.col("nameOrig").alias("customer_id"), "step", "tx_id", "amount")
+    ).select(F.col("nameOrig").alias("customer_id"), "step", "tx_id", "amount", *fraud)
 
 
-def beneficiary_rotation_hits(tx: DataFrame, min_recipients: int = 5, min_count: int = 5) -> DataFrame:
+def beneficiary_rotation_hits(
+    tx: DataFrame, min_recipients: int = 5, min_count: int = 5, with_fraud: bool = False
+) -> DataFrame:
     """Senders spreading transfers and payments over many recipients, over all time.
 
     Considers TRANSFER and PAYMENT rows with a recipient that is neither
     null nor empty; recipients compare as exact text.  The distinct count
-    is exact.
+    is exact.  ``with_fraud`` adds ``fraud_count``, the considered rows
+    labelled as fraud.
     """
-    considered = tx.filter(
-        F.col("type").isin(*ROTATION_TYPES) & F.col("nameDest").isNotNull() & (F.col("nameDest") != "")
-    )
+    considered = tx.filter(F.col("type").isin(*ROTATION_TYPES) & _has_recipient())
     return (
         considered.groupBy("nameOrig")
         .agg(
             F.countDistinct("nameDest").alias("unique_beneficiaries"),
             F.count(F.lit(1)).alias("tx_count"),
             sum_cents(F.col("amount")).alias("total_cents"),
+            *([_fraud_count()] if with_fraud else []),
         )
         .filter((F.col("unique_beneficiaries") >= min_recipients) & (F.col("tx_count") >= min_count))
         .select(
@@ -139,10 +191,25 @@ def beneficiary_rotation_hits(tx: DataFrame, min_recipients: int = 5, min_count:
             "unique_beneficiaries",
             "tx_count",
             from_cents(F.col("total_cents")).alias("total_amount"),
+            *(["fraud_count"] if with_fraud else []),
         )
     )
 
 
+def rule_hits(tx: DataFrame, settings: RuleSettings = RuleSettings(), with_fraud: bool = False) -> dict[str, DataFrame]:
+    """Every hit of each rule that ``settings`` chooses, by rule name in rule order."""
+    s = settings
+    hits = {
+        S.STRUCTURING: lambda: structuring_hits(
+            tx, s.structuring_low, s.structuring_high, s.structuring_min_count, s.structuring_min_total, with_fraud
+        ),
+        S.VELOCITY: lambda: velocity_hits(tx, s.velocity_min_amount, s.velocity_max_gap, with_fraud),
+        S.ROUND_AMOUNT: lambda: round_amount_hits(tx, s.round_unit, s.round_min_amount, with_fraud),
+        S.BENEFICIARY: lambda: beneficiary_rotation_hits(tx, s.rotation_min_recipients, s.rotation_min_count, with_fraud),
+    }
+    return {rule: hits[rule]() for rule in S.RULE_ORDER if rule in s.rules}
+
+
 ALERT_COLUMNS = ("customer_id", "rule_name", "detection_date", "amount", "description")
 _ORDER_KEYS = ("_rule_pos", "customer_id", "_key_step", "_key_tx")
 
@@ -232,18 +299,26 @@ def beneficiary_rotation_alerts(
     )
 
 
-def candidate_alerts(tx: DataFrame, as_of: dt.date | str, limit: int | None = 50) -> DataFrame:
-    """Alerts of all four rules at default thresholds, with their ordering keys."""
-    parts = [
-        structuring_alerts(structuring_hits(tx), as_of, limit, keep_keys=True),
-        velocity_alerts(velocity_hits(tx), as_of, limit, keep_keys=True),
-        round_amount_alerts(round_amount_hits(tx), as_of, limit, keep_keys=True),
-        beneficiary_rotation_alerts(beneficiary_rotation_hits(tx), as_of, limit, keep_keys=True),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+_ALERTS_OF = {
+    S.STRUCTURING: structuring_alerts,
+    S.VELOCITY: velocity_alerts,
+    S.ROUND_AMOUNT: round_amount_alerts,
+    S.BENEFICIARY: beneficiary_rotation_alerts,
+}
+
+
+def alerts_of_hits(hits: Mapping[str, DataFrame], as_of: dt.date | str, limit: int | None = 50) -> DataFrame:
+    """Alerts of hits given by rule name, with their ordering keys."""
+    return reduce(
+        DataFrame.unionByName, [_ALERTS_OF[rule](found, as_of, limit, keep_keys=True) for rule, found in hits.items()]
+    )
+
+
+def candidate_alerts(
+    tx: DataFrame, as_of: dt.date | str, limit: int | None = 50, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
+    """Alerts of the chosen rules, with their ordering keys."""
+    return alerts_of_hits(rule_hits(tx, settings), as_of, limit)
 
 
 # Up to this many alerts, one ordered window numbers them in a single task.
@@ -272,45 +347,96 @@ def number_alerts(candidates: DataFrame, first_id: int | Column = 1, bounded: bo
     return numbered.select((F.col("_n") + start).cast("bigint").alias("alert_id"), *ALERT_COLUMNS)
 
 
-def rule_alerts(tx: DataFrame, as_of: dt.date | str, limit: int | None = 50, first_id: int = 1) -> DataFrame:
-    """All four rules' alerts, numbered from ``first_id`` in rule order."""
-    return number_alerts(candidate_alerts(tx, as_of, limit), first_id, bounded=limit is not None)
+def rule_alerts(
+    tx: DataFrame,
+    as_of: dt.date | str,
+    limit: int | None = 50,
+    first_id: int = 1,
+    settings: RuleSettings = RuleSettings(),
+) -> DataFrame:
+    """The chosen rules' alerts, numbered from ``first_id`` in rule order."""
+    bounded = limit is not None and limit * len(settings.rules) <= SMALL_NUMBERING_ROWS
+    return number_alerts(candidate_alerts(tx, as_of, limit, settings), first_id, bounded)
 
 
-def rule_hit_counts(tx: DataFrame, limit: int = 50) -> DataFrame:
-    """Hits per rule before the alert cap, and the alerts the cap keeps."""
+def rule_hit_counts(tx: DataFrame, limit: int = 50, settings: RuleSettings = RuleSettings()) -> DataFrame:
+    """Hits per chosen rule before the alert cap, and the alerts the cap keeps."""
     counts = [
-        structuring_hits(tx).agg(F.count(F.lit(1)).alias("hits")).select(F.lit(S.STRUCTURING).alias("rule_name"), "hits"),
-        velocity_hits(tx).agg(F.count(F.lit(1)).alias("hits")).select(F.lit(S.VELOCITY).alias("rule_name"), "hits"),
-        round_amount_hits(tx).agg(F.count(F.lit(1)).alias("hits")).select(F.lit(S.ROUND_AMOUNT).alias("rule_name"), "hits"),
-        beneficiary_rotation_hits(tx)
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .select(F.lit(S.BENEFICIARY).alias("rule_name"), "hits"),
+        hits.agg(F.count(F.lit(1)).alias("hits")).select(F.lit(rule).alias("rule_name"), "hits")
+        for rule, hits in rule_hits(tx, settings).items()
     ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out.select("rule_name", "hits", F.least(F.col("hits"), F.lit(limit)).cast("bigint").alias("alerts"))
+    return reduce(DataFrame.unionByName, counts).select(
+        "rule_name", "hits", F.least(F.col("hits"), F.lit(limit)).cast("bigint").alias("alerts")
+    )
 
 
-def transaction_rule_hits(tx: DataFrame) -> DataFrame:
-    """Each payment that feeds at least one rule hit, with a flag per rule.
+# Looser and stricter thresholds to compare with the defaults.
+TUNING_SETTINGS = {
+    "loose": RuleSettings(
+        structuring_low=500, structuring_min_total=2500, velocity_min_amount=50000,
+        round_unit=50000, round_min_amount=50000, rotation_min_recipients=3, rotation_min_count=3,
+    ),
+    "default": RuleSettings(),
+    "strict": RuleSettings(
+        structuring_low=2000, structuring_min_total=10000, velocity_min_amount=200000,
+        round_unit=200000, round_min_amount=200000, rotation_min_recipients=10, rotation_min_count=10,
+    ),
+}
 
-    The four row sets are unioned and combined per ``tx_id``, a key with no
+
+def compare_settings(tx: DataFrame, settings: Mapping[str, RuleSettings] = TUNING_SETTINGS) -> DataFrame:
+    """Per rule and named setting: hits, payments feeding them, and the known fraud among those payments.
+
+    A payment feeds at most one hit of a rule, so the hits' own payment and
+    fraud counts add up to the flagged payments: no label is joined.
+    """
+    parts = []
+    for name, chosen in settings.items():
+        for rule, hits in rule_hits(tx, chosen, with_fraud=True).items():
+            fed = F.sum("tx_count") if "tx_count" in hits.columns else F.count(F.lit(1))
+            parts.append(
+                hits.agg(
+                    F.count(F.lit(1)).alias("hits"),
+                    F.coalesce(fed, F.lit(0)).alias("flagged_payments"),
+                    F.coalesce(F.sum("fraud_count"), F.lit(0)).alias("fraud_payments"),
+                ).select(F.lit(rule).alias("rule_name"), F.lit(name).alias("setting"), "*")
+            )
+    known_fraud = tx.filter(F.col("isFraud") == 1).count()
+    return reduce(DataFrame.unionByName, parts).select(
+        "rule_name",
+        "setting",
+        "hits",
+        "flagged_payments",
+        "fraud_payments",
+        F.try_divide(F.col("fraud_payments").cast("double"), F.col("flagged_payments")).alias("precision"),
+        F.try_divide(F.col("fraud_payments").cast("double"), F.lit(known_fraud)).alias("recall"),
+    )
+
+
+def transaction_rule_hits(tx: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
+    """Each payment that feeds at least one hit of a chosen rule, with a flag per rule.
+
+    The row sets are unioned and combined per ``tx_id``, a key with no
     skew, so no sender's rows meet in one task.
     """
     base = tx.select("tx_id", "nameOrig", "step", "type", "amount", "nameDest")
-    cash = base.filter(_is_cash(F.col("type")) & (F.col("amount") > 1000) & (F.col("amount") < 50000))
-    groups = structuring_hits(tx).select(F.col("customer_id").alias("nameOrig"), "step")
-    structuring = cash.join(groups, ["nameOrig", "step"], "left_semi").select("tx_id", "nameOrig", F.lit(0).alias("rule"))
-    velocity = velocity_hits(tx).select("tx_id", F.col("customer_id").alias("nameOrig"), F.lit(1).alias("rule"))
-    round_amount = round_amount_hits(tx).select("tx_id", F.col("customer_id").alias("nameOrig"), F.lit(2).alias("rule"))
-    senders = beneficiary_rotation_hits(tx).select(F.col("customer_id").alias("nameOrig"))
-    considered = base.filter(
-        F.col("type").isin(*ROTATION_TYPES) & F.col("nameDest").isNotNull() & (F.col("nameDest") != "")
-    )
-    rotation = considered.join(senders, "nameOrig", "left_semi").select("tx_id", "nameOrig", F.lit(3).alias("rule"))
-    flags = structuring.unionByName(velocity).unionByName(round_amount).unionByName(rotation)
+    fed = []
+    for rule, hits in rule_hits(tx, settings).items():
+        if rule == S.STRUCTURING:
+            rows = base.filter(
+                _is_cash(F.col("type"))
+                & (F.col("amount") > settings.structuring_low)
+                & (F.col("amount") < settings.structuring_high)
+            )
+            groups = hits.select(F.col("customer_id").alias("nameOrig"), "step")
+            rows = rows.join(groups, ["nameOrig", "step"], "left_semi")
+        elif rule == S.BENEFICIARY:
+            rows = base.filter(F.col("type").isin(*ROTATION_TYPES) & _has_recipient())
+            rows = rows.join(hits.select(F.col("customer_id").alias("nameOrig")), "nameOrig", "left_semi")
+        else:
+            rows = hits.withColumnRenamed("customer_id", "nameOrig")
+        fed.append(rows.select("tx_id", "nameOrig", F.lit(S.RULE_ORDER.index(rule)).alias("rule")))
+    flags = reduce(DataFrame.unionByName, fed)
     names = ("structuring", "velocity", "round_amount", "beneficiary_rotation")
     out = flags.groupBy("tx_id", "nameOrig").agg(
         *[F.max(F.col("rule") == i).alias(name) for i, name in enumerate(names)]

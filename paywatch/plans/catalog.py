@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch import schemas as S
+from paywatch.operators import anomalies as A
+from paywatch.operators import arrivals as Ar
+from paywatch.operators import drift
 from paywatch.operators import features as Fe
 from paywatch.operators import forest
 from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
 from paywatch.operators import rules as R
 from paywatch.operators import scoring as Sc
+from paywatch.operators import tracing
 from paywatch.plans import jobs as J
 from paywatch.plans import training as T
-from paywatch.session import work_folder
+from paywatch.session import materialize, work_folder
 from paywatch.sources.csv import export_csv, read_csv, write_csv
 from paywatch.sources.model_store import ForestModel, load_model, save_model
 from paywatch.sources.tables import read_table, table_exists
@@ -32,6 +36,8 @@ from paywatch.streaming.scoring import score_stream as stream_scoring
 
 # The run date used by the named queries; jobs take it as a parameter.
 AS_OF = "2026-04-02"
+# The day on which step 1 starts.
+FIRST_DAY = "2026-03-01"
 
 
 def payments(spark: SparkSession, root: str) -> DataFrame:
@@ -458,3 +464,65 @@ def model_detection_quality(spark: SparkSession, root: str) -> DataFrame:
 def customer_alert_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Rule and model alerts per customer and run date, for case review over time."""
     return P.customer_alert_timeline(rule_alerts_table(spark, root), ml_alerts_table(spark, root))
+
+
+# ---- arrived payments and tuning -----------------------------------------
+
+
+def update_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Land the arriving payments as CSV files and bring them into (a copy of) the transactions table; returns it."""
+    folder = work_folder(spark, "update")
+    table = _copy_table(spark, root, "payments", folder)
+    # CSV keeps milliseconds of a timestamp unless it is written as text.
+    received = F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    write_csv(incoming(spark, root).withColumn("received_at", received), f"{folder}/landed")
+    updated, _ = J.update_transactions(spark, f"{folder}/landed", table)
+    return updated
+
+
+def screen_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Append to (a copy of) the rule alert table every alert that arriving payments cause; returns the appended rows."""
+    path = _copy_table(spark, root, "rule_alerts", work_folder(spark, "screening"))
+    appended, _ = J.screen_arrivals(payments(spark, root), incoming(spark, root), path, AS_OF)
+    return appended
+
+
+def baseline_deviations(spark: SparkSession, root: str) -> DataFrame:
+    """What is unusual about each arriving payment for its sender: amount, type and recipient."""
+    return Ar.baseline_deviations(payments(spark, root), incoming(spark, root))
+
+
+def stream_detection_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the stream's alerts against fraud verdicts, per arrival day."""
+    outcomes = read_table(spark, root, "fraud_outcomes", S.FRAUD_OUTCOMES)
+    return Ar.stream_detection_quality(incoming(spark, root), score_stream(spark, root), outcomes)
+
+
+def backfill_model_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Score every day of the history and append the alerts to (a copy of) the model alert table; returns the table."""
+    path = _model_alerts_copy(spark, root, work_folder(spark, "backfill"))
+    table, _ = J.backfill_model_alerts(payments(spark, root), f"{_model_folder(spark, root)}/model", path, FIRST_DAY)
+    return table
+
+
+def trace_fraud_money(spark: SparkSession, root: str) -> DataFrame:
+    """Every account that known fraud can have reached, and what it sent on afterwards."""
+    return tracing.trace_fraud_money(payments(spark, root))
+
+
+def tune_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and known fraud caught by every rule at loose, default and strict thresholds."""
+    return R.compare_settings(payments(spark, root))
+
+
+def tune_model(spark: SparkSession, root: str) -> DataFrame:
+    """Rows flagged and known fraud caught by one model at three contamination rates."""
+    model = trained_model(spark, root)
+    scaled = Fe.apply_scaler(numbered_features(spark, root), model.scaler)
+    scored = forest.raw_scores(scaled, model.nodes, model.psi, keep=["tx_id", "row_id"])
+    return A.compare_contamination(materialize(scored, "scored"), payments(spark, root))
+
+
+def model_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the features of arriving payments have moved from the model's training rows."""
+    return drift.model_drift(training_sample(spark, root), Fe.model_features(incoming(spark, root)))

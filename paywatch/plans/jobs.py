@@ -12,8 +12,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paywatch import schemas as S
+from paywatch.operators import arrivals as A
 from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
 from paywatch.operators import rules as R
@@ -53,8 +55,9 @@ def append_rule_alerts(
     as_of: dt.date | str,
     limit: int | None = 50,
     skip_existing: bool = False,
+    settings: R.RuleSettings = R.RuleSettings(),
 ) -> tuple[DataFrame, dict]:
-    """Run the four rules and append their alerts to the rule alert table.
+    """Run the chosen rules and append their alerts to the rule alert table.
 
     Creates the table when absent, reads the largest ``alert_id`` before
     writing and numbers new alerts from the next one.  With
@@ -62,16 +65,22 @@ def append_rule_alerts(
     appended, so a rerun with the same ``as_of`` adds nothing.  Plain
     Parquet has no transactions: one writer at a time.
     """
-    spark = tx.sparkSession
+    bounded = limit is not None and limit <= _BROADCAST_CANDIDATES_PER_RULE
+    candidates = R.candidate_alerts(tx, as_of, limit, settings)
+    if skip_existing and table_exists(tx.sparkSession, alerts_path):
+        # The few candidates of a capped run are stored, so the rules run once.
+        candidates = materialize(candidates, "candidates") if bounded else candidates
+        candidates = drop_existing(candidates, read_rule_alerts(tx.sparkSession, alerts_path), bounded)
+    return _append_alerts(candidates, alerts_path, as_of, bounded)
+
+
+def _append_alerts(candidates: DataFrame, alerts_path: str, as_of: dt.date | str, bounded: bool) -> tuple[DataFrame, dict]:
+    """Number alerts after the table's largest id and append them; reports the count per rule."""
+    spark = candidates.sparkSession
     if not table_exists(spark, alerts_path):
         spark.createDataFrame([], S.RULE_ALERTS).write.mode("errorifexists").parquet(alerts_path)
-    existing = read_rule_alerts(spark, alerts_path)
-    last_id = existing.agg(F.max("alert_id")).first()[0] or 0
-    bounded = limit is not None and limit <= _BROADCAST_CANDIDATES_PER_RULE
-    candidates = R.candidate_alerts(tx, as_of, limit)
-    if skip_existing:
-        candidates = drop_existing(candidates, existing, bounded)
-    new = materialize(R.number_alerts(candidates, last_id + 1, bounded=limit is not None), "new-alerts")
+    last_id = read_rule_alerts(spark, alerts_path).agg(F.max("alert_id")).first()[0] or 0
+    new = materialize(R.number_alerts(candidates, last_id + 1, bounded), "new-alerts")
     new.write.mode("append").parquet(alerts_path)
     appended = read_rule_alerts(spark, alerts_path).filter(F.col("alert_id") > last_id)
     per_rule = {r["rule_name"]: r["n"] for r in appended.groupBy("rule_name").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -80,6 +89,23 @@ def append_rule_alerts(
     return appended, report
 
 
+def screen_arrivals(
+    history: DataFrame,
+    arrivals: DataFrame,
+    alerts_path: str,
+    as_of: dt.date | str,
+    settings: R.RuleSettings = R.RuleSettings(),
+) -> tuple[DataFrame, dict]:
+    """Run the rules over history and arrivals together, and append every alert that the arrivals cause.
+
+    Alerts that the history alone gives are left out, whether the table holds
+    them or not.  Repeated deliveries change nothing.
+    """
+    updated = materialize(A.merge_arrivals(history, arrivals), "updated-transactions")
+    hits = A.hits_from_arrivals(history, updated, settings)
+    return _append_alerts(R.alerts_of_hits(hits, as_of, limit=None), alerts_path, as_of, bounded=False)
+
+
 def build_customer_baselines(tx: DataFrame, path: str) -> tuple[DataFrame, dict]:
     """Replace the customer baselines table; reports the number of customers profiled."""
     table = replace_table(Pr.customer_baselines(tx), path)
@@ -103,6 +129,41 @@ def create_ml_alerts_table(alerts: DataFrame, path: str) -> DataFrame:
     return read_ml_alerts(alerts.sparkSession, path)
 
 
+def append_ml_alerts(batch: DataFrame, path: str) -> DataFrame:
+    """Add alerts to the existing model alert table in its own layout, removing and merging nothing."""
+    files = read_ml_alerts(batch.sparkSession, path).inputFiles()
+    writer = batch.select(*S.ML_ALERTS.fieldNames()).write.mode("append")
+    if any("/alert_type=" in f for f in files):
+        writer = writer.partitionBy("alert_type")
+    writer.parquet(path)
+    return read_ml_alerts(batch.sparkSession, path)
+
+
+def backfill_model_alerts(
+    tx: DataFrame, model_path: str, alerts_path: str, first_day: dt.date | str
+) -> tuple[DataFrame, dict]:
+    """Score every day of the history with the saved model and append each day's alerts.
+
+    A missing model stops the job before any write.  Reports scored rows,
+    anomalies and their percentage per day.
+    """
+    model = load_model(tx.sparkSession, model_path)
+    alerts = materialize(Sc.history_alerts(tx, model, first_day), "history-alerts")
+    table = append_ml_alerts(alerts, alerts_path)
+    found = {r["detection_date"]: r["count"] for r in alerts.groupBy("detection_date").count().collect()}
+    days = tx.groupBy(Sc.payment_day(F.col("step"), first_day).alias("day")).count().orderBy("day").collect()
+    report = {
+        r["day"]: {
+            "rows_scored": r["count"],
+            "anomalies": found.get(r["day"], 0),
+            "anomaly_pct": found.get(r["day"], 0) / r["count"] * 100.0,
+        }
+        for r in days
+    }
+    log.info("backfill: %s alerts over %s days", sum(found.values()), len(report))
+    return table, report
+
+
 def write_ml_alerts(batch: DataFrame, path: str) -> DataFrame:
     """Replace the ``ML_Anomaly`` rows of the model alert table with ``batch``.
 
@@ -163,8 +224,30 @@ def ingest_payments(spark: SparkSession, files: str, table_path: str) -> tuple[D
     return table, report
 
 
+def update_transactions(spark: SparkSession, files: str, table_path: str) -> tuple[DataFrame, dict]:
+    """Bring landed files of arrived payments into the transactions table, each payment once.
+
+    Arrivals carry ``received_at`` and no fraud labels yet; further columns
+    are kept as text.  A file that lacks another payment column stops the
+    job and leaves the table as it was.  Reports rows read and rows added.
+    """
+    labels = ("isFraud", "isFlaggedFraud")
+    schema = StructType([*S.TRANSACTIONS.fields, *[f for f in S.INCOMING.fields if f.name not in S.TRANSACTIONS.names]])
+    arrivals = read_payment_files(spark, files, schema, key=None, optional=(*labels, "source_file"), keep_extra=True)
+    table = spark.read.parquet(table_path)
+    before = table.count()
+    updated = replace_table(A.merge_arrivals(table, arrivals), table_path)
+    report = {"rows_read": arrivals.count(), "rows_added": updated.count() - before}
+    log.info("updated transactions from %s: %s", files, report)
+    return updated, report
+
+
 def run_monitoring(
-    tx: DataFrame, warehouse: str, as_of: dt.date | str, settings: ModelSettings = ModelSettings()
+    tx: DataFrame,
+    warehouse: str,
+    as_of: dt.date | str,
+    settings: ModelSettings = ModelSettings(),
+    rules: R.RuleSettings = R.RuleSettings(),
 ) -> tuple[DataFrame, dict]:
     """The daily run: rules (append), baselines (replace), model (save, replace scores), then KPIs.
 
@@ -173,7 +256,7 @@ def run_monitoring(
     """
     spark = tx.sparkSession
     root = warehouse.rstrip("/")
-    _, rules_report = append_rule_alerts(tx, f"{root}/rule_alerts.parquet", as_of)
+    _, rules_report = append_rule_alerts(tx, f"{root}/rule_alerts.parquet", as_of, settings=rules)
     _, baseline_report = build_customer_baselines(tx, f"{root}/customer_baselines.parquet")
     run = train_and_score(tx, f"{root}/model", f"{root}/ml_scores.parquet", settings)
     kpis = P.monitoring_kpis(tx, read_rule_alerts(spark, f"{root}/rule_alerts.parquet"), run.ml_scores)

@@ -76,9 +76,8 @@ def fit_model(numbered: DataFrame, model_path: str, settings: ModelSettings = Mo
         n_rows=n_train,
         max_group_rows=settings.max_group_rows,
     )
-    nodes = save_nodes(nodes, model_path)
     model = ForestModel(scaler, nodes, settings.trees, psi, settings.seed, settings.contamination, float("nan"))
-    return model, scaled
+    return save_nodes(model, model_path), scaled
 
 
 def train_and_score(

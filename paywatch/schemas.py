@@ -29,6 +29,15 @@ INCOMING = T.StructType(
     ]
 )
 
+FRAUD_OUTCOMES = T.StructType(
+    [
+        T.StructField("outcome_id", T.LongType()),
+        T.StructField("tx_id", T.LongType()),
+        T.StructField("isFraud", T.IntegerType()),
+        T.StructField("decided_at", T.TimestampType()),
+    ]
+)
+
 RULE_ALERTS = T.StructType(
     [
         T.StructField("alert_id", T.LongType()),

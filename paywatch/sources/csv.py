@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,12 @@ def _file_header(spark: SparkSession, file: str) -> tuple[str, tuple[str, ...]]:
 
 
 def read_payment_files(
-    spark: SparkSession, path: str, schema: T.StructType = S.TRANSACTIONS, key: str = "tx_id"
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = S.TRANSACTIONS,
+    key: str | None = "tx_id",
+    optional: Sequence[str] = (),
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Read landed payment CSV files into the declared schema.
 
@@ -86,7 +92,10 @@ def read_payment_files(
     required column, or a value that does not parse to its type, stops the
     job with an error; a missing path does too.  Nothing is trimmed,
     case-folded, merged or dropped.  Without a ``key`` column, lines are
-    numbered 1, 2, 3 ... in file order (file path, then position in it).
+    numbered 1, 2, 3 ... in file order (file path, then position in it);
+    with ``key=None`` every column must be there.  A file may lack the
+    ``optional`` columns, which are then null in its rows.  ``keep_extra``
+    keeps columns beyond the schema, as text.
     """
     # Payment lines never span lines, so the files are read splittable
     # (multi-line parsing would put each whole file in one task).
@@ -96,24 +105,31 @@ def read_payment_files(
         name, header = _file_header(spark, file)
         if header:
             by_header.setdefault(header, []).append(name)
-    required = [f.name for f in schema.fields if f.name != key]
+    required = [f.name for f in schema.fields if f.name != key and f.name not in optional]
     for header, files in by_header.items():
         if missing := [c for c in required if c not in header]:
             raise ValueError(f"landed files {files[:3]} lack columns {missing}")
     if not by_header:
         raise ValueError(f"landed files at {path} have no header")
-    keyed = all(key in header for header in by_header)
-    wanted = [*required, key] if keyed else required
+    keyed = key is None or all(key in header for header in by_header)
+    declared = [f.name for f in schema.fields if keyed or f.name != key]
+    extra = sorted({c for header in by_header for c in header} - {*schema.names}) if keep_extra else []
     place = [] if keyed else [
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
     ]
-    parts = [reader.csv(files).select(*wanted, *place) for files in by_header.values()]
+    parts = [
+        reader.csv(files).select(
+            *[F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c) for c in [*declared, *extra]],
+            *place,
+        )
+        for header, files in by_header.items()
+    ]
     raw = reduce(DataFrame.unionByName, parts)
     if not keyed:
         raw = number_rows(raw, ["_file", "_block", "_line"], id_col=key).drop("_file", "_block", "_line")
-    return raw.select(*[_checked_cast(f.name, f.dataType) for f in schema.fields])
+    return raw.select(*[_checked_cast(f.name, f.dataType) for f in schema.fields], *[F.col(f"`{c}`") for c in extra])
 
 
 def load_report(table: DataFrame, n: int = 3) -> dict:

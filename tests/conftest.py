@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -54,6 +55,8 @@ def _plain(value):
         return tuple(_plain(v) for v in value)
     if isinstance(value, list):
         return tuple(_plain(v) for v in value)
+    if isinstance(value, dt.datetime) and value.tzinfo:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 

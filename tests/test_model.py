@@ -14,7 +14,7 @@ from paywatch.operators import anomalies as A
 from paywatch.operators import features as Fe
 from paywatch.operators import forest as Fo
 from paywatch.operators.numbering import number_rows
-from paywatch.sources.model_store import ForestModel, load_model, save_model
+from paywatch.sources.model_store import ForestModel, load_model, save_model, save_nodes
 
 
 def test_scaler_population_deviation_and_constant_feature(spark):
@@ -202,3 +202,20 @@ def test_distributed_growth_down_to_the_depth_limit(spark):
         spread.toPandas().sort_values(key).reset_index(drop=True),
         check_dtype=False,
     )
+
+
+def test_scaler_does_not_depend_on_partitioning(spark, data_dir):
+    train = Fe.model_features(spark.read.parquet(f"{data_dir}/sf0.01/payments.parquet"))
+    assert Fe.fit_scaler(train.repartition(3)) == Fe.fit_scaler(train.repartition(13, "tx_id"))
+
+
+def test_a_failed_retrain_leaves_the_saved_model_whole(spark, tmp_path):
+    nodes = spark.createDataFrame([(0, 1, None, None, None, 4)], Fo.NODE_SCHEMA)
+    scaler = Fe.Scaler(("x",), (0.0,), (1.0,))
+    path = str(tmp_path / "model")
+    first = save_model(ForestModel(scaler, nodes, 1, 4, 42, 0.005, -0.5), path)
+    # The next training run stops after writing its trees.
+    save_nodes(ForestModel(scaler, nodes.withColumn("n_rows", F.lit(9).cast("bigint")), 1, 9, 42, 0.005, -0.4), path)
+    loaded = load_model(spark, path)
+    assert (loaded.psi, loaded.score_offset, loaded.version) == (4, -0.5, first.version)
+    assert [tuple(r) for r in loaded.nodes.collect()] == [tuple(r) for r in nodes.collect()]
