@@ -21,7 +21,8 @@ from paywatch.llm import texts as X
 from paywatch.session import materialize
 
 GRAM = 50
-CHUNK_BYTES = 4 << 20
+# Stretches are matched in chunks of about this size; matching takes some hundred times as much memory.
+CHUNK_BYTES = 1 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -162,16 +163,23 @@ def _match(length: int, keep_first: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        size = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            held.append(batch)
             keys = batch.column("key").to_numpy()
-            others = np.flatnonzero(keys != keys[-1])
-            if len(others) and sum(b.column("piece").nbytes for b in held) >= CHUNK_BYTES:
-                whole = int(others[-1]) + 1
-                yield spans(pa.Table.from_batches([*held[:-1], batch.slice(0, whole)]))
-                held = [batch.slice(whole)]
+            _, offsets = X.byte_columns(batch.column("piece"))
+            cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            if held and held[-1].column("key")[-1].as_py() != keys[0]:
+                cuts = np.concatenate([[0], cuts])
+            at = 0
+            # Only a change of key may end a chunk: equal strings share a key.
+            for cut in cuts.tolist():
+                if size + offsets[cut] - offsets[at] >= CHUNK_BYTES:
+                    yield spans(pa.Table.from_batches([*held, batch.slice(at, cut - at)]))
+                    held, size, at = [], 0, cut
+            held.append(batch.slice(at))
+            size += offsets[-1] - offsets[at]
         if held:
             yield spans(pa.Table.from_batches(held))
 
