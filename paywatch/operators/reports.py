@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from paywatch import schemas as S
 from paywatch.functions.money import round_half_away
 from paywatch.functions.risk import ALERT_BANDS, DOCUMENTED_BANDS, OVERVIEW_BANDS, band, band_order
+from paywatch.session import materialize
 
 # Risk score of a rule alert whose rule has no entry in the risk table.
 DEFAULT_RULE_RISK = 50
 # Largest risk table broadcast to every task; a bigger one is joined normally.
 RISK_TABLE_BROADCAST_ROWS = 100_000
+# Scores first tried per listed anomaly, and the most that are broadcast.
+TOP_SCORES = 20
+TOP_SCORES_BROADCAST_ROWS = 200_000
 
 
 def scored_alerts(rule_alerts: DataFrame, rule_risk: DataFrame, default_risk: int = DEFAULT_RULE_RISK) -> DataFrame:
@@ -83,22 +87,32 @@ def ml_alert_details(ml_scores: DataFrame, tx: DataFrame, limit: int = 50, exact
 
     By default a score joins every payment of its sender in its step, as
     the dashboard does; ``exact=True`` joins only the scored payment.
+
+    The highest scores are broadcast to the payments, which therefore need no
+    shuffle.  If too few of them have a payment, ten times as many are tried.
     """
-    scores = ml_scores.filter(F.col("anomaly_score") >= 0.5)
-    if exact:
-        pay = tx.select(F.col("tx_id").alias("_pay_tx"), "type", "amount")
-        joined = scores.join(pay, scores["tx_id"] == pay["_pay_tx"])
-        order = [F.desc("anomaly_score"), F.asc("row_id")]
-    else:
-        pay = tx.select(
-            F.col("nameOrig").alias("_pay_sender"), F.col("step").alias("_pay_step"), F.col("tx_id").alias("_pay_tx"),
-            "type", "amount",
-        )
-        joined = scores.join(
-            pay, (scores["customer_id"] == pay["_pay_sender"]) & (scores["step"] == pay["_pay_step"])
-        )
-        order = [F.desc("anomaly_score"), F.asc("row_id"), F.asc("_pay_tx")]
-    return joined.orderBy(*order).limit(limit).select(
+    scores = ml_scores.filter(F.col("anomaly_score") >= 0.5).select("row_id", "customer_id", "step", "tx_id", "anomaly_score")
+    pay = tx.select(
+        F.col("nameOrig").alias("_pay_sender"), F.col("step").alias("_pay_step"), F.col("tx_id").alias("_pay_tx"), "type", "amount"
+    )
+    same = F.col("tx_id") == F.col("_pay_tx")
+    if not exact:
+        same = (F.col("customer_id") == F.col("_pay_sender")) & (F.col("step") == F.col("_pay_step"))
+    order = [F.desc("anomaly_score"), F.asc("row_id"), F.asc("_pay_tx")]
+    n_scores = scores.count()
+    tried = TOP_SCORES * max(limit, 1)
+    while True:
+        best = scores if tried >= n_scores else scores.orderBy(*order[:2]).limit(tried)
+        if min(tried, n_scores) <= TOP_SCORES_BROADCAST_ROWS:
+            best = F.broadcast(best)
+        found = best.join(pay, same).orderBy(*order).limit(limit)
+        if tried >= n_scores:
+            break
+        found = materialize(found, "top-anomalies")
+        if found.count() >= limit:
+            break
+        tried *= 10
+    return found.orderBy(*order).select(
         "customer_id",
         "step",
         "type",

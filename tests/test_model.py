@@ -58,13 +58,42 @@ def test_scoring_in_tree_groups_equals_one_pass(spark, tmp_path):
     split = {r["tx_id"]: r["raw_score"] for r in Fo.raw_scores(df, nodes, psi, ["a", "b"], max_broadcast_nodes=50).collect()}
     assert one.keys() == split.keys()
     assert all(math.isclose(one[k], split[k], rel_tol=1e-12) for k in one)
-    # Every tree above a budget of 20 nodes is walked level by level with joins.
+    # Trees above a budget of 20 nodes are cut into parts.
     joined = {r["tx_id"]: r["raw_score"] for r in Fo.raw_scores(df, nodes, psi, ["a", "b"], max_broadcast_nodes=20).collect()}
     assert joined.keys() == one.keys()
     assert all(math.isclose(one[k], joined[k], rel_tol=1e-12) for k in one)
     assert all(-1 <= v < 0 for v in one.values())
 
 
+def test_stream_scores_a_forest_in_parts_across_a_restart(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    data = pd.DataFrame(rng.normal(size=(400, 2)), columns=["a", "b"])
+    data.insert(0, "tx_id", np.arange(400, dtype=np.int64))
+    df = spark.createDataFrame(data)
+    nodes, psi = Fo.fit_forest(df, ["a", "b"], trees=5, max_samples=200, seed=6)
+    nodes = spark.createDataFrame(nodes.toPandas(), Fo.NODE_SCHEMA)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "scores")
+    for half in (df.filter("tx_id < 150"), df.filter("tx_id >= 150")):
+        half.write.mode("append").parquet(landing)
+        stream = Fo.raw_scores(spark.readStream.schema(df.schema).parquet(landing), nodes, psi, ["a", "b"], max_broadcast_nodes=20)
+        query = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "state"))
+        query.trigger(availableNow=True).start().awaitTermination()
+    streamed = spark.read.parquet(out).toPandas().sort_values("tx_id")
+    whole = Fo.raw_scores(df, nodes, psi, ["a", "b"]).toPandas().sort_values("tx_id")
+    assert streamed["tx_id"].tolist() == whole["tx_id"].tolist()
+    assert np.allclose(streamed["raw_score"], whole["raw_score"], rtol=1e-12, atol=0)
+
+
+def test_forest_pieces_stay_within_the_budget(spark):
+    data = pd.DataFrame({"tx_id": np.arange(300, dtype=np.int64), "a": np.arange(300.0) ** 3})
+    nodes, _ = Fo.fit_forest(spark.createDataFrame(data), ["a"], trees=2, max_samples=1.0, seed=1)
+    nodes = spark.createDataFrame(nodes.toPandas(), Fo.NODE_SCHEMA)
+    for budget in (1, 20, 10_000):
+        pieces = [p for p, _ in Fo.forest_pieces(nodes, budget)]
+        assert max(map(len, pieces)) <= budget
+        assert sum(map(len, pieces)) == nodes.count()
+
+
 def test_forest_laws_and_partition_independence(spark):
     rng = np.random.default_rng(7)
     data = pd.DataFrame(rng.normal(size=(500, 3)), columns=["f0", "f1", "f2"])

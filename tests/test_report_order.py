@@ -69,3 +69,14 @@ def test_overlap_counts_and_sources(spark):
         # Only a non-model alert: the id has a row, and no source counts it.
         "R": (0, 0, 0, None, 0, 0),
     }
+
+
+def test_anomaly_details_look_further_when_top_scores_have_no_payment(spark, monkeypatch):
+    monkeypatch.setattr(P, "TOP_SCORES", 1)
+    scores = spark.createDataFrame(
+        [(i, 1, f"C{i}", 1.0 - i / 100, i) for i in range(40)], "row_id bigint, step int, customer_id string, anomaly_score double, tx_id bigint"
+    )
+    tx = spark.createDataFrame([(i, 1, "TRANSFER", 5.0, f"C{i}") for i in (25, 30, 35)], "tx_id bigint, step int, type string, amount double, nameOrig string")
+    for exact in (False, True):
+        rows = P.ml_alert_details(scores, tx, limit=2, exact=exact).collect()
+        assert [r["customer_id"] for r in rows] == ["C25", "C30"]
