@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, part = Encoder(shared.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in X.in_slices(batches):
             ids, offsets = encoder.encode(batch.column("text"), end_id)
             total = np.diff(offsets)
             number = -(-total // capacity)

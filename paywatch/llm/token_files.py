@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from paywatch.llm import texts as X
 from paywatch.llm.id_codec import CodedIds, decode_ids, encode_ids
 from paywatch.llm.tokens import Encoder, default_tokenizer, share_tokenizer
 from paywatch.session import work_folder
@@ -48,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             names = [c.split()[0] for c in SEGMENT.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-        for batch in batches:
+        for batch in X.in_slices(batches):
             ids, offsets = encoder.encode(batch.column("text"), end_id)
             at = 0
             while at < batch.num_rows:
