@@ -26,6 +26,8 @@ MEASURES = {
     "repeat_share": (("n_repeat_words", "n_words"), 0.05),
     "dup_line_share": (("n_dup_lines", "n_words"), 0.02),
 }
+# What depends on how a language is written: even a rare one is only compared with itself.
+OF_LANGUAGE = {"word_length"}
 
 
 def _repeats(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +89,8 @@ def group_limits(measured: DataFrame, spread: float, min_group: int) -> DataFram
 
     Sources keep a quantile sketch each.  One with fewer than ``min_group``
     documents takes its language's sketch, merged from those of its sources.
+    A language with fewer takes the sketch of all languages, except for the
+    measures ``OF_LANGUAGE``, where other languages say nothing about it.
     """
     sketches = materialize(
         measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(_measure(k)).alias(k) for k in MEASURES]),
@@ -95,11 +99,18 @@ def group_limits(measured: DataFrame, spread: float, min_group: int) -> DataFram
     merged = sketches.groupBy(F.col("lang").alias("of_lang")).agg(
         F.sum("n").alias("n_lang"), *[F.kll_merge_agg_double(k).alias(f"{k}_lang") for k in MEASURES]
     )
-    both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang"))).where(F.col("n_lang") >= min_group)
+    overall = sketches.agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in MEASURES if k not in OF_LANGUAGE])
+    both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(overall))
     limits = []
     for name, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        sketch = F.when(F.col("n") >= min_group, F.col(name))
+        if name in OF_LANGUAGE:
+            sketch = sketch.otherwise(F.col(f"{name}_lang"))
+        else:
+            sketch = sketch.when(F.col("n_lang") >= min_group, F.col(f"{name}_lang")).otherwise(F.col(f"{name}_all"))
+        # A sketch without values, as of texts without words, has no quantiles.
+        filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
+        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
         width = spread * F.greatest(high - low, F.lit(least))
         limits += [(low - width).alias(f"{name}_low"), (high + width).alias(f"{name}_high")]
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
@@ -114,9 +125,9 @@ def judge_quality(
     ``max_repeat_percent`` percent of them in repeated windows.  Of the others,
     those are kept whose measures all lie within ``spread`` quartile distances
     of their group's quartiles.  Groups are languages and sources, null being a
-    value like any other; a language with fewer than ``min_group`` documents
-    that pass the base rules sets no limits.  The two columns replace any of
-    the same name.
+    value like any other; one with fewer than ``min_group`` documents that pass
+    the base rules is judged by a wider group's limits (see ``group_limits``).
+    The two columns replace any of the same name.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)

@@ -33,6 +33,19 @@ def test_quality_limits_follow_the_group(spark):
     assert [r.doc_id for r in verdicts if r.base_failed] == [81, 82]
 
 
+def test_quality_judges_rare_languages(spark):
+    plain = [" ".join(f"{w}{k}" for k, w in enumerate(prose(i, 80).split())) for i in range(44)]
+    long_words = [t.replace(" ", "longerwords ") for t in plain[40:]]
+    # Made-up junk: a symbol after every word.
+    junk = plain[0].replace(" ", " # ")
+    rows = [(i, t, "en") for i, t in enumerate(plain[:40])] + [(40 + i, t, "xx") for i, t in enumerate([*long_words, junk])] + [(45, junk, "yy")]
+    measured = quality.text_statistics(spark.createDataFrame(rows, "doc_id int, text string, lang string").selectExpr("*", "'s' AS source"))
+    for min_group in (20, 200):
+        verdicts = quality.judge_quality(measured, min_group=min_group)
+        assert sorted(r.doc_id for r in verdicts.where("NOT kept").collect()) == [44, 45]
+    assert quality.judge_quality(measured.selectExpr("doc_id", "lang", "source", *[f"0L AS {k}" for k in quality.STATISTICS]), min_words=0).where("kept").count() == 46
+
+
 def test_text_statistics(spark):
     row = quality.text_statistics(docs(spark, ["a b c\na b c\n \n \nz# é"])).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (8, 9, 1, 1, 6)
