@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hash-joined with those of the benchmark, and the
-values behind the placeholders must map to each other consistently.
+values behind the placeholders must map to each other consistently.  Windows
+made mostly of placeholders say little by themselves: they only match with equal
+values, or within a longer window that matches.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ UNITS = (
     "degree degrees kmh mph kb mb gb tb w kw v hz"
 ).split()
 NUMBER, NAME, UNIT = 1, 2, 3
+# Plain words that a longer window needs to match with other values.
+LEAST_PLAIN = 2
 
 
 class TemplateReader:
@@ -73,24 +77,47 @@ class TemplateReader:
         kind[inner & capital[low] & (capitals[high] - capitals[low] == 1) & (high - low > 2) & (kind == 0)] = NAME
         return np.where(kind > 0, X.mix(kind.astype(np.uint64)), value), kind, value, row
 
-    def windows(self, column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per slice: hash, row and first word of each window, the slot values in it (0: none), and words per row."""
+    def windows(self, column: pa.Array, size: int, long: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per slice: hash, row, first word and length of each window, the slot value of each word (0: none), the first word of each row, and words per row.
+
+        Windows of ``size`` words of which most are placeholders are hashed with
+        their values, and those of ``long`` words around them without.
+        """
         for at, to, data, offsets in X.slices(column):
             word, kind, value, row = self.read(data, offsets)
             first = np.searchsorted(row, np.arange(to - at + 1))
             hashes, own, begin = X.shingles(word, first, size)
-            slot = np.concatenate([np.where(kind > 0, X.as_signed(value | np.uint64(1)), 0), np.zeros(size, np.int64)])
-            slots = np.stack([slot[begin + k] for k in range(size)], 1) if len(begin) else np.zeros((0, size), np.int64)
-            literal = (slots == 0).sum(1) * 2 > size
-            yield hashes[literal], own[literal] + at, (begin - first[own])[literal], slots[literal], np.diff(first)
+            length = np.minimum(size, first[own + 1] - begin)
+            slot = np.concatenate([np.where(kind > 0, X.as_signed(value | np.uint64(1)), 0), np.zeros(long, np.int64)])
+            filled = np.concatenate([[0], np.cumsum(slot != 0)])
+            dense = np.flatnonzero((filled[begin + length] - filled[begin]) * 2 >= size)
+            values = np.zeros(len(dense), np.uint64)
+            for k in range(size):
+                part = X.mix(slot[begin[dense] + k].view(np.uint64) + X.salt(2 * k + 2))
+                values += np.where(k < length[dense], part, np.uint64(0))
+            hashes[dense] = X.mix(hashes[dense] + values)
+
+            holds = np.zeros(len(slot) + 1, np.int64)
+            holds[begin[dense] + 1] = 1
+            holds = np.cumsum(holds)
+            start = np.arange(len(word))
+            start = start[(first[1:][row] - start >= long) & (holds[start + long - size + 1] > holds[start])]
+            start = start[long - (filled[start + long] - filled[start]) >= LEAST_PLAIN]
+            around = np.zeros(len(start), np.uint64)
+            for k in range(long):
+                around += X.mix(word[start + k] + X.salt(2 * k + 1))
+            yield (
+                np.concatenate([hashes, X.mix(around)]), np.concatenate([own, row[start]]) + at, np.concatenate([begin, start]),
+                np.concatenate([length, np.full(len(start), long)]), slot, first, np.diff(first),
+            )
 
 
 def _lists(slots: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1, dtype=np.int32) * slots.shape[1]), pa.array(slots.ravel()))
 
 
-def template_windows(table: DataFrame, key: str, size: int, only=None) -> DataFrame:
-    """Template windows of each text: ``key``, ``window``, ``place``, ``slots`` and ``n_words`` of the text.
+def template_windows(table: DataFrame, key: str, size: int, long: int, only=None) -> DataFrame:
+    """Template windows of each text: ``key``, ``window``, ``place``, ``length``, ``slots`` and ``n_words`` of the text.
 
     ``only`` is a broadcast bit array; windows whose bit isn't set are left out.
     """
@@ -99,21 +126,23 @@ def template_windows(table: DataFrame, key: str, size: int, only=None) -> DataFr
         reader = TemplateReader()
         bits = None if only is None else np.frombuffer(only.value, np.uint8)
         for batch in batches:
-            for found, (hashes, row, place, slots, n_words) in zip(X.slices(batch.column("text")), reader.windows(batch.column("text"), size)):
+            found = zip(X.slices(batch.column("text")), reader.windows(batch.column("text"), size, long))
+            for (at, *_), (hashes, row, begin, length, slot, first, n_words) in found:
                 if bits is not None:
                     bit = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
                     near = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                    hashes, row, place, slots = hashes[near], row[near], place[near], slots[near]
+                    hashes, row, begin, length = hashes[near], row[near], begin[near], length[near]
+                slots = slot[begin[:, None] + np.arange(long)] * (np.arange(long) < length[:, None])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(key).take(pa.array(row)), pa.array(X.as_signed(hashes)), pa.array(place),
-                        _lists(slots), pa.array(n_words[row - found[0]]),
+                        batch.column(key).take(pa.array(row)), pa.array(X.as_signed(hashes)), pa.array(begin - first[row - at]),
+                        pa.array(length), _lists(slots), pa.array(n_words[row - at]),
                     ],
-                    [key, "window", "place", "slots", "n_words"],
+                    [key, "window", "place", "length", "slots", "n_words"],
                 )
 
     kind = dict(table.dtypes)[key]
-    return table.select(key, "text").mapInArrow(run, f"`{key}` {kind}, window bigint, place bigint, slots array<bigint>, n_words bigint")
+    return table.select(key, "text").mapInArrow(run, f"`{key}` {kind}, window bigint, place bigint, length bigint, slots array<bigint>, n_words bigint")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = 0.5, min_words: int = 8) -> DataFrame:
@@ -131,17 +160,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     found.  Repeated rows of either table count once; null ids are ignored.
     """
     spark = docs.sparkSession
-    items = materialize(template_windows(benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct(), "item_id", window), "benchmark-windows")
+    # No longer than the shortest item that counts.
+    long = max(min_words, window + 1)
+    texts = benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct()
+    items = materialize(template_windows(texts, "item_id", window, long), "benchmark-windows")
     used = items.select(F.pmod("window", F.lit(FILTER_BITS)).alias("bit")).distinct().toArrow()["bit"].to_numpy()
     flags = np.zeros(FILTER_BITS, np.uint8)
     flags[used] = 1
     only = spark.sparkContext.broadcast(np.packbits(flags, bitorder="little").tobytes())
 
-    own = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"))
-    hits = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", window, only).drop("n_words").join(own, "window")
+    own = items.select("item_id", "window", "length", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"))
+    hits = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", window, long, only).drop("n_words", "length").join(own, "window")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != 0)
     aligned = hits.groupBy("doc_id", "item_id", "item_words", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        # A longer window counts as all the shorter ones in it.
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("item_place", F.col("item_place") + F.greatest(F.col("length") - window, F.lit(0)))))).alias("places"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
     one_to_one = F.size(F.array_distinct(F.transform("pairs", lambda x: x["a"]))) == F.size("pairs")
     differs = F.exists("pairs", lambda x: x["a"] != x["b"])

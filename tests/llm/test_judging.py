@@ -79,6 +79,16 @@ def test_benchmark_leaks(spark):
     assert found[1].reworded and not found[5].reworded and found[5].share > 0.9
 
 
+def test_benchmark_leaks_of_numbers(spark):
+    item = "Add 12 kg 300 g and 5 kg 900 g"
+    changed = "Add 7 kg 200 g and 3 kg 100 g"
+    texts = [f"{prose(1, 30)}. {item}. {prose(2, 30)}", f"{prose(1, 30)}. {changed}", " ".join(map(str, range(40))), "5 kg 900 g", "Take 12 kg 300 g or 5 kg 100 g"]
+    benchmark = spark.createDataFrame([(1, item), (2, "7 12 90 4 33 8 15 61 70 2")], "item_id int, text string")
+    found = decontamination.benchmark_leaks(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(0, 1, False), (1, 1, True)]
+    assert [r.share for r in found if r.doc_id == 0] == [1.0]
+
+
 def cheapest(roles):
     """Least cost by trying every role for every turn."""
     best = None
