@@ -9,6 +9,7 @@ values, or within a longer window that matches.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,7 +79,7 @@ class TemplateReader:
         return np.where(kind > 0, X.mix(kind.astype(np.uint64)), value), kind, value, row
 
     def windows(self, column: pa.Array, size: int, long: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per slice: hash, row, first word and length of each window, the slot value of each word (0: none), the first word of each row, and words per row.
+        """Per slice: hash, row, first word and length of each window, the slot value of each word (0: none; the last two bits are its kind), the first word of each row, and words per row.
 
         Windows of ``size`` words of which most are placeholders are hashed with
         their values, and those of ``long`` words around them without.
@@ -88,7 +89,7 @@ class TemplateReader:
             first = np.searchsorted(row, np.arange(to - at + 1))
             hashes, own, begin = X.shingles(word, first, size)
             length = np.minimum(size, first[own + 1] - begin)
-            slot = np.concatenate([np.where(kind > 0, X.as_signed(value | np.uint64(1)), 0), np.zeros(long, np.int64)])
+            slot = np.concatenate([np.where(kind > 0, X.as_signed(value & ~np.uint64(3) | kind.astype(np.uint64)), 0), np.zeros(long, np.int64)])
             filled = np.concatenate([[0], np.cumsum(slot != 0)])
             dense = np.flatnonzero((filled[begin + length] - filled[begin]) * 2 >= size)
             values = np.zeros(len(dense), np.uint64)
@@ -145,6 +146,27 @@ def template_windows(table: DataFrame, key: str, size: int, long: int, only=None
     return table.select(key, "text").mapInArrow(run, f"`{key}` {kind}, window bigint, place bigint, length bigint, slots array<bigint>, n_words bigint")
 
 
+def agreeing_places(windows: list[dict]) -> list[int]:
+    """Places of those windows at one distance whose values differ in the same way.
+
+    A window counts if its values are equal, or if none contradicts the most
+    frequent replacement of that value.  One number can stand for two things, but
+    a name is one person: if a name gets several new ones and none of them
+    prevails, only windows with equal values count.
+    """
+    votes = Counter((a, b) for _, a, b in {(x["at"], x["a"], x["b"]) for w in windows for x in w["pairs"]})
+    most, new_names, renamed = Counter(), Counter(), Counter()
+    for (a, b), n in votes.items():
+        most[a] = max(most[a], n)
+        if a != b and a & 3 == NAME:
+            new_names[a] = max(new_names[a], n)
+            renamed[a] += n
+    one_person = all(2 * n > renamed[a] for a, n in new_names.items())
+    equal = lambda w: all(x["a"] == x["b"] for x in w["pairs"])
+    agrees = lambda w: one_person and all(votes[x["a"], x["b"]] == most[x["a"]] for x in w["pairs"])
+    return sorted({p for w in windows if equal(w) or agrees(w) for p in w["places"]})
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = 0.5, min_words: int = 8) -> DataFrame:
     """Documents that hold a benchmark item, with the item.
 
@@ -152,9 +174,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     ``share`` (of the item's words) and ``reworded`` (some number, name or unit
     differs).  An item counts as held when windows cover ``min_share`` of its
     words and at least ``min_words``.  Windows at one distance between document
-    and item must replace equal values by equal values; otherwise they show
-    shared phrasing rather than the question, and are ignored.  Case, accents'
-    case and punctuation don't matter.
+    and item must replace equal values by equal values; those that contradict the
+    others show shared phrasing rather than the question, and are ignored (see
+    ``agreeing_places``).  Case, accents' case and punctuation don't matter.
 
     Null or empty texts hold nothing, and items under ``min_words`` words are never
     found.  Repeated rows of either table count once; null ids are ignored.
@@ -171,14 +193,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     own = items.select("item_id", "window", "length", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"))
     hits = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", window, long, only).drop("n_words", "length").join(own, "window")
-    pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != 0)
+    values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x, k: F.struct((F.col("item_place") + k).alias("at"), x["a"], x["b"]))
+    # A longer window counts as all the shorter ones in it.
+    places = F.sequence("item_place", F.col("item_place") + F.greatest(F.col("length") - window, F.lit(0)))
     aligned = hits.groupBy("doc_id", "item_id", "item_words", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        # A longer window counts as all the shorter ones in it.
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("item_place", F.col("item_place") + F.greatest(F.col("length") - window, F.lit(0)))))).alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
-    )
-    one_to_one = F.size(F.array_distinct(F.transform("pairs", lambda x: x["a"]))) == F.size("pairs")
+        F.collect_set(F.struct(places.alias("places"), F.filter(values, lambda x: x["a"] != 0).alias("pairs"))).alias("windows")
+    ).withColumn("pairs", F.array_distinct(F.transform(F.flatten("windows.pairs"), lambda x: F.struct(x["a"], x["b"]))))
+    one_to_one = F.size(F.array_distinct("pairs.a")) == F.size("pairs")
     differs = F.exists("pairs", lambda x: x["a"] != x["b"])
+
+    @F.arrow_udf("array<bigint>")
+    def agreeing(windows: pa.Array) -> pa.Array:
+        return pa.array([None if w is None else agreeing_places(w) for w in windows.to_pylist()], pa.list_(pa.int64()))
+
+    # Only the few groups that contradict themselves are looked at value by value.
+    counted = F.coalesce(agreeing(F.when(~one_to_one, F.col("windows"))), F.array_distinct(F.flatten("windows.places")))
     covered = F.aggregate(
         F.sort_array("places"),
         F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
@@ -186,8 +215,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         lambda t: t["n"],
     )
     return (
-        aligned.where(one_to_one)
-        .select("doc_id", "item_id", "item_words", differs.alias("differs"), F.explode("places").alias("place"))
+        aligned.select("doc_id", "item_id", "item_words", differs.alias("differs"), F.explode(counted).alias("place"))
         .groupBy("doc_id", "item_id", "item_words")
         .agg(F.collect_set("place").alias("places"), F.max("differs").alias("reworded"))
         .select("doc_id", "item_id", covered.alias("n_words"), (covered / F.col("item_words")).alias("share"), "reworded")

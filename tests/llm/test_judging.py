@@ -89,6 +89,23 @@ def test_benchmark_leaks_of_numbers(spark):
     assert [r.share for r in found if r.doc_id == 0] == [1.0]
 
 
+def test_benchmark_leaks_with_one_value_changed(spark):
+    item = "a baker sells 2 loaves of bread every minute while the miller brings 2 sacks of flour to the mill each hour of the day"
+    once = item.replace("2 sacks", "3 sacks")
+    both = once.replace("2 loaves", "7 loaves")
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    found = decontamination.benchmark_leaks(docs(spark, [item, once, both, prose(1, 60)]), benchmark).collect()
+    assert sorted((r.doc_id, r.reworded, r.share) for r in found) == [(0, False, 1.0), (1, True, 1.0), (2, True, 1.0)]
+
+
+def test_windows_against_the_usual_replacement_are_dropped():
+    number, name = (lambda k: 4 * k + decontamination.NUMBER), (lambda k: 4 * k + decontamination.NAME)
+    window = lambda at, *pair: {"places": [at], "pairs": [dict(zip("ab", pair), at=at)] if pair else []}
+    numbers = [window(k, number(1), number(2)) for k in range(3)] + [window(3, number(1), number(3)), window(4), window(5, number(1), number(1))]
+    assert decontamination.agreeing_places(numbers) == [0, 1, 2, 4, 5]
+    assert decontamination.agreeing_places([window(0, name(1), name(2)), window(1, name(1), name(3)), window(2)]) == [2]
+
+
 def cheapest(roles):
     """Least cost by trying every role for every turn."""
     best = None
