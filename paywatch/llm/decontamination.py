@@ -35,7 +35,7 @@ LEAST_PLAIN = 2
 
 
 class TemplateReader:
-    """Turns texts into template words: hash, kind of placeholder (0: none), hash of the value, and row."""
+    """Turns texts into template words: hash, kind of placeholder (0: none), hash of the value, row, and first byte."""
 
     def __init__(self):
         self.hasher = X.SegmentHasher(31, True)
@@ -47,7 +47,7 @@ class TemplateReader:
         starts, ends, _ = X.words(data, np.array([0, len(data)]))
         self.units = np.sort(self.hasher.hashes(self.hasher.sums(data), starts, ends))
 
-    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         # Upper-case Latin letters with accents are 0xC3 0x80-0x9E in UTF-8; 0x20 more is the lower-case letter.
         accented = np.zeros(len(data), bool)
         accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
@@ -76,19 +76,28 @@ class TemplateReader:
         inner = np.zeros(len(low), bool)
         inner[1:] = ~stop[:-1] & (row[1:] == row[:-1]) & (ends_line[low[1:]] == ends_line[high[:-1]])
         kind[inner & capital[low] & (capitals[high] - capitals[low] == 1) & (high - low > 2) & (kind == 0)] = NAME
-        return np.where(kind > 0, X.mix(kind.astype(np.uint64)), value), kind, value, row
+        return np.where(kind > 0, X.mix(kind.astype(np.uint64)), value), kind, value, row, low
 
-    def windows(self, column: pa.Array, size: int, long: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def windows(self, column: pa.Array, size: int, long: int, lines: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """Per slice: hash, row, first word and length of each window, the slot value of each word (0: none; the last two bits are its kind), the first word of each row, and words per row.
 
         Windows of ``size`` words of which most are placeholders are hashed with
-        their values, and those of ``long`` words around them without.
+        their values, and those of ``long`` words around them without.  With
+        ``lines``, every line of fewer than ``size`` words is a window too.
         """
         for at, to, data, offsets in X.slices(column):
-            word, kind, value, row = self.read(data, offsets)
+            word, kind, value, row, low = self.read(data, offsets)
             first = np.searchsorted(row, np.arange(to - at + 1))
             hashes, own, begin = X.shingles(word, first, size)
             length = np.minimum(size, first[own + 1] - begin)
+            if lines:
+                edge = np.searchsorted(low, np.sort(np.concatenate([offsets, np.flatnonzero(data == 10) + 1])))
+                few = np.flatnonzero((np.diff(edge) > 0) & (np.diff(edge) < size))
+                count = np.diff(edge)[few]
+                ends = np.concatenate([[0], np.cumsum(count)])
+                inside = np.repeat(edge[few] - ends[:-1], count) + np.arange(ends[-1])
+                hashes = np.concatenate([hashes, X.shingles(word[inside], ends, size)[0]])
+                own, begin, length = (np.concatenate(x) for x in ((own, row[edge[few]]), (begin, edge[few]), (length, count)))
             slot = np.concatenate([np.where(kind > 0, X.as_signed(value & ~np.uint64(3) | kind.astype(np.uint64)), 0), np.zeros(long, np.int64)])
             filled = np.concatenate([[0], np.cumsum(slot != 0)])
             dense = np.flatnonzero((filled[begin + length] - filled[begin]) * 2 >= size)
@@ -120,14 +129,15 @@ def _lists(slots: np.ndarray) -> pa.Array:
 def template_windows(table: DataFrame, key: str, size: int, long: int, only=None) -> DataFrame:
     """Template windows of each text: ``key``, ``window``, ``place``, ``length``, ``slots`` and ``n_words`` of the text.
 
-    ``only`` is a broadcast bit array; windows whose bit isn't set are left out.
+    ``only`` is a broadcast bit array; windows whose bit isn't set are left out,
+    and short lines are windows too.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TemplateReader()
         bits = None if only is None else np.frombuffer(only.value, np.uint8)
         for batch in batches:
-            found = zip(X.slices(batch.column("text")), reader.windows(batch.column("text"), size, long))
+            found = zip(X.slices(batch.column("text")), reader.windows(batch.column("text"), size, long, only is not None))
             for (at, *_), (hashes, row, begin, length, slot, first, n_words) in found:
                 if bits is not None:
                     bit = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
@@ -167,19 +177,20 @@ def agreeing_places(windows: list[dict]) -> list[int]:
     return sorted({p for w in windows if equal(w) or agrees(w) for p in w["places"]})
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = 0.5, min_words: int = 8) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = 0.5, min_words: int = 8, min_run: int = 50) -> DataFrame:
     """Documents that hold a benchmark item, with the item.
 
     Returns ``doc_id``, ``item_id``, ``n_words`` (words of the item found),
     ``share`` (of the item's words) and ``reworded`` (some number, name or unit
     differs).  An item counts as held when windows cover ``min_share`` of its
-    words and at least ``min_words``.  Windows at one distance between document
+    words and at least ``min_words``, or ``min_run`` words of it in a row.  Windows at one distance between document
     and item must replace equal values by equal values; those that contradict the
     others show shared phrasing rather than the question, and are ignored (see
     ``agreeing_places``).  Case, accents' case and punctuation don't matter.
 
-    Null or empty texts hold nothing, and items under ``min_words`` words are never
-    found.  Repeated rows of either table count once; null ids are ignored.
+    An item under ``min_words`` words must be there as a whole and with equal
+    values; one under ``window`` words, which ordinary sentences may contain by
+    chance, also as a line of its own.  Null or empty texts hold nothing.  Repeated rows of either table count once; null ids are ignored.
     """
     spark = docs.sparkSession
     # No longer than the shortest item that counts.
@@ -193,6 +204,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     own = items.select("item_id", "window", "length", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"))
     hits = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", window, long, only).drop("n_words", "length").join(own, "window")
+    brief = F.col("item_words") < min_words
+    hits = hits.where(~brief | (F.col("item_slots") == F.col("slots")))
     values = F.transform(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x, k: F.struct((F.col("item_place") + k).alias("at"), x["a"], x["b"]))
     # A longer window counts as all the shorter ones in it.
     places = F.sequence("item_place", F.col("item_place") + F.greatest(F.col("length") - window, F.lit(0)))
@@ -208,18 +221,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     # Only the few groups that contradict themselves are looked at value by value.
     counted = F.coalesce(agreeing(F.when(~one_to_one, F.col("windows"))), F.array_distinct(F.flatten("windows.places")))
-    covered = F.aggregate(
-        F.sort_array("places"),
-        F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
-        lambda t, p: F.struct((t["n"] + p + window - F.greatest(t["end"], p)).alias("n"), (p + window).alias("end")),
-        lambda t: t["n"],
-    )
+    number = lambda n: F.lit(n).cast("bigint")
+
+    def add(t, p):
+        begin, end = F.when(p > t["end"], p).otherwise(t["begin"]), p + window
+        return F.struct((t["n"] + end - F.greatest(t["end"], p)).alias("n"), begin.alias("begin"), end.alias("end"), F.greatest(t["run"], end - begin).alias("run"))
+
+    covered = F.aggregate(F.sort_array("places"), F.struct(*[number(0).alias(k) for k in ("n", "begin", "end", "run")]), add)
+    n_words = F.least("covered.n", "item_words")
+    whole = F.size("places") == F.greatest(F.col("item_words") - window + 1, F.lit(1))
     return (
-        aligned.select("doc_id", "item_id", "item_words", differs.alias("differs"), F.explode(counted).alias("place"))
+        aligned.select("doc_id", "item_id", "item_words", differs.alias("differs"), counted.alias("places"))
+        .where(~brief | whole)
+        .select("doc_id", "item_id", "item_words", "differs", F.explode("places").alias("place"))
         .groupBy("doc_id", "item_id", "item_words")
         .agg(F.collect_set("place").alias("places"), F.max("differs").alias("reworded"))
-        .select("doc_id", "item_id", covered.alias("n_words"), (covered / F.col("item_words")).alias("share"), "reworded")
-        .where((F.col("share") >= min_share) & (F.col("n_words") >= min_words))
+        .withColumn("covered", covered)
+        .select("doc_id", "item_id", "item_words", n_words.alias("n_words"), (n_words / F.col("item_words")).alias("share"), "reworded", "covered.run")
+        .where(brief | (F.col("share") >= min_share) & (F.col("n_words") >= min_words) | (F.col("run") >= min_run))
+        .drop("item_words", "run")
     )
 
 

@@ -98,6 +98,18 @@ def test_benchmark_leaks_with_one_value_changed(spark):
     assert sorted((r.doc_id, r.reworded, r.share) for r in found) == [(0, False, 1.0), (1, True, 1.0), (2, True, 1.0)]
 
 
+def test_benchmark_leaks_of_long_and_short_items(spark):
+    long = prose(7, 500)
+    items = [(1, long), (2, "how tall is the old tower"), (3, "Who was Napoleon?")]
+    texts = [
+        f"{prose(1, 30)} {' '.join(long.split()[100:300])} {prose(2, 30)}", " ".join(long.split()[:30]),
+        f"{prose(1, 30)} how tall is the old tower {prose(2, 30)}", "how tall is the old house, is the old tower",
+        f"{prose(1, 30)}\nwho was Napoleon\nWho was Caesar?\n{prose(2, 30)}", "Who was Caesar?", "they asked who was Napoleon and left",
+    ]
+    found = decontamination.benchmark_leaks(docs(spark, texts), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_words, r.share, r.reworded) for r in found) == [(0, 1, 200, 0.4, False), (2, 2, 6, 1.0, False), (4, 3, 3, 1.0, False)]
+
+
 def test_windows_against_the_usual_replacement_are_dropped():
     number, name = (lambda k: 4 * k + decontamination.NUMBER), (lambda k: 4 * k + decontamination.NAME)
     window = lambda at, *pair: {"places": [at], "pairs": [dict(zip("ab", pair), at=at)] if pair else []}
