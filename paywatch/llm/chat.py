@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
+from paywatch.operators.numbering import number_rows
 from paywatch.session import materialize
 
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -146,6 +146,23 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[int],
         yield head, roles, texts
 
 
+def turns_in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Turns with their ``place`` in the order of all turns and their ``part`` of the conversation.
+
+    No task needs to hold a whole conversation.
+    """
+    placed = number_rows(turns.select("conv_id", "turn", "role", "text"), ["conv_id", "turn", "role", "text"], "place")
+    # Only these have more than one part.
+    long = materialize(
+        placed.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("place").alias("first"), F.count("*").alias("n")).where(F.col("n") > part_turns),
+        "long-conversations",
+    )
+    part = F.coalesce(F.floor((F.col("place") - F.col("first")) / part_turns), F.lit(0)).cast("int")
+    return placed.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
+        "conv_id", part.alias("part"), "place", "role", "text"
+    )
+
+
 def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Repair and render every conversation of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -158,12 +175,7 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     Exact repeats of a turn are turns of their own.
     """
     kind = dict(turns.dtypes)["conv_id"]
-    place = F.row_number().over(W.partitionBy("conv_id").orderBy("turn", "role", "text")) - 1
-    ordered = materialize(
-        turns.select("conv_id", "turn", "role", "text").withColumn("place", place)
-        .select("conv_id", F.floor(F.col("place") / part_turns).cast("int").alias("part"), "place", "role", "text"),
-        "turns",
-    )
+    ordered = turns_in_parts(turns, part_turns)
     by_part = lambda df: df.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "place")
 
     def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

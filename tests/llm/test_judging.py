@@ -131,6 +131,16 @@ def cheapest(roles):
     return best
 
 
+def test_long_conversation_is_numbered_by_several_tasks(spark):
+    # Made-up turns, all of one conversation without an id.
+    rows = [(None, t, "user", f"m{t}") for t in range(3000)] + [(1, 0, "user", "m")]
+    placed = chat.turns_in_parts(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"), 1000)
+    found = placed.where("conv_id IS NULL").orderBy("place").collect()
+    assert [(r.part, r.text) for r in found] == [(t // 1000, f"m{t}") for t in range(3000)]
+    # Each task writes its turns to a file of its own.
+    assert len([f for f in placed.inputFiles() if "numbered" in f]) > 4
+
+
 @pytest.mark.parametrize("part", [2, 100])
 def test_chat_repair_costs_least(spark, part):
     pick, names = random.Random(5), ["bogus", "system", "user", "assistant"]
