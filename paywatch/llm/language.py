@@ -19,7 +19,9 @@ from pyspark.sql import Window as W
 from paywatch.llm import texts as X
 
 BUCKETS = 1 << 16
-TRIGRAMS = 8
+# Trigrams from this many places cover a word of LONGEST bytes; longer runs of letters are cut into several words.
+TRIGRAMS = 9
+LONGEST = TRIGRAMS + 2
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 
 
@@ -32,6 +34,19 @@ class LanguageModel(NamedTuple):
     transitions: np.ndarray
 
 
+def cut_long(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut runs above ``LONGEST`` bytes into consecutive words between characters, so that all of a long word or an unspaced sentence counts."""
+    step = LONGEST - 3
+    pieces = np.where(ends - starts > LONGEST, -(-(ends - starts) // step), 1)
+    first = np.cumsum(pieces) - pieces
+    low = np.repeat(starts, pieces) + step * (np.arange(int(pieces.sum())) - np.repeat(first, pieces))
+    for _ in range(3):
+        low = low - ((data[low] & 0xC0) == 0x80) if len(low) else low
+    high = np.append(low[1:], 0)[: len(low)]
+    high[first + pieces - 1] = ends
+    return low, high
+
+
 class WordReader:
     """Splits texts into words of letters and finds the features of each distinct word."""
 
@@ -41,7 +56,9 @@ class WordReader:
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Feature hashes of distinct words (last: the whole word; 0: none), the word at each place, and the first place of each row."""
         sums = self.hasher.sums(data)
-        starts, ends, first = X.words(data, offsets, LETTERS)
+        starts, ends, _ = X.words(data, offsets, LETTERS)
+        starts, ends = cut_long(data, starts, ends)
+        first = np.searchsorted(starts, offsets)
         whole, at, word = np.unique(self.hasher.hashes(sums, starts, ends), return_index=True, return_inverse=True)
         low, high = starts[at], ends[at]
         parts = []
@@ -150,16 +167,33 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, rate: float = 0
     return LanguageModel(languages, lexicon, weights.astype(np.float32), moves)
 
 
+def labelled_sample(labelled: DataFrame, texts_per_language: int, chars_per_text: int) -> DataFrame:
+    """Up to ``texts_per_language`` different texts of each ``lang``, and of each a piece of ``chars_per_text`` from anywhere in it.
+
+    Texts are drawn by their hash.  Those above a limit that follows the number of
+    different texts in a language are dropped where they are read, so a few times
+    ``texts_per_language`` meet in one task, however many there are.
+    """
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    share = F.least(F.lit(1.0), 5.0 * texts_per_language / F.approx_count_distinct("hash"))
+    # One row per language.
+    limits = rows.groupBy("lang").agg(share.alias("share"))
+    place = F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    begin = F.pmod("hash", F.greatest(F.length("text") - chars_per_text + 1, F.lit(1))) + 1
+    drawn = (
+        rows.join(F.broadcast(limits), "lang").where(place < F.col("share"))
+        .select("lang", "hash", F.substring("text", begin.cast("int"), F.lit(chars_per_text)).alias("text")).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    )
+    order = F.row_number().over(W.partitionBy("lang").orderBy("hash"))
+    return drawn.withColumn("n", order).where(F.col("n") <= texts_per_language)
+
+
 def fit_language_model(labelled: DataFrame, texts_per_language: int = 200, chars_per_text: int = 1000) -> LanguageModel:
-    """Train on a bounded sample: up to ``texts_per_language`` texts of each ``lang``, the first ``chars_per_text`` of each.
+    """Train on a bounded sample: ``chars_per_text`` characters of up to ``texts_per_language`` texts of each ``lang``.
 
     Rows with a null ``lang`` or ``text`` are left out.  Without any labelled row the model knows no language.
     """
-    order = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.left("text", F.lit(chars_per_text)).alias("text"))
-        .withColumn("n", order).where(F.col("n") <= texts_per_language).orderBy("lang", "n").select("text", "lang").toArrow()
-    )
+    sample = labelled_sample(labelled, texts_per_language, chars_per_text).orderBy("lang", "n").select("text", "lang").toArrow()
     if not sample.num_rows:
         return LanguageModel([], np.zeros(0, np.uint64), np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0)))
     return train(sample["text"].to_pylist(), sample["lang"].to_pylist())
@@ -182,7 +216,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         def compute(batch: pa.RecordBatch) -> dict:
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for _, _, data, offsets in X.slices(batch.column("text"), 4 * X.SLICE_BYTES):
+            for _, _, data, offsets in X.slices(batch.column("text")):
                 hashes, word, first = reader.words(data, offsets)
                 total = np.zeros((len(hashes), len(languages)))
                 for column in features(hashes, lexicon).T:

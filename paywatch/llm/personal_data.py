@@ -209,6 +209,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.array_sort(slim).alias("spans"))
 
 
+def _count_of(kind: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
@@ -217,6 +221,6 @@ def _listed(spans: Column) -> Column:
 def personal_data_report(spark, folder: str) -> DataFrame:
     """Counts, places and a digest of the personal data in every document."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(BASE_PATTERNS)]
+    counts = [_count_of(k).alias(f"n_{name}") for k, name in enumerate(BASE_PATTERNS)]
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_PATTERNS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
