@@ -179,7 +179,11 @@ def read_archive(data: bytes, name: str) -> Iterator[dict]:
 
 def fit_dictionary(pages: DataFrame, size: int = 64 << 10, texts: int = 400, chars: int = 8000) -> bytes:
     """A shared dictionary from the first ``chars`` characters of up to ``texts`` pages, drawn by their hash; empty if there are too few."""
-    drawn = pages.where("html IS NOT NULL").orderBy(F.xxhash64("html"), "html").select(F.left("html", F.lit(chars)).alias("html")).limit(texts)
+    rows = pages.where("html IS NOT NULL").select("html", F.xxhash64("html").alias("hash"))
+    different = rows.agg(F.approx_count_distinct("hash")).first()[0]
+    # Most pages are dropped where they are read, so what reaches the driver doesn't grow.
+    near = F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) <= (1 << 30) * 2.0 * texts / max(different, 1)
+    drawn = rows.where(near).groupBy("hash").agg(F.min(F.left("html", F.lit(chars))).alias("html")).orderBy("hash").limit(texts)
     samples = [build_record(0, "", row.html.encode(), None, "") for row in drawn.collect()]
     try:
         return zstandard.train_dictionary(min(size, sum(map(len, samples)) // 8), samples).as_bytes()
