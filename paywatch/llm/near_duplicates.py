@@ -23,6 +23,7 @@ from paywatch.llm.components import component_labels
 from paywatch.session import materialize
 
 BLOCK_ROWS = 4000
+BLOCK_SHINGLES = 4_000_000
 
 
 def shingle_sets(column: pa.Array, size: int, hasher: X.SegmentHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -66,7 +67,8 @@ def range_groups(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         band = own - down
         used = np.flatnonzero((band >= 1) & (sizes > 0))
         ranges = differ[np.maximum(band, 0)] + 1
-        ranges = (ranges + np.where(ranges > 1, 1 + ranges // 20, 0)).astype(np.uint64)
+        # Spare ranges for those that stay empty: one random set in a thousand has more of them.
+        ranges = (ranges + np.where(ranges > 1, 2 + ranges // 6, 0)).astype(np.uint64)
         row = np.repeat(np.arange(len(sizes)), sizes)
         place = ((values >> np.uint64(32)) * ranges[row]) >> np.uint64(32)
         cut = np.ones(len(values), bool)
@@ -245,8 +247,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, min_perce
     come back as often as they occur; rows with a null ``doc_id`` link to
     nothing and have a null component.  All other columns are ignored.
 
-    Clusters above ``block_rows`` members are compared as pairs of blocks, so
-    no task holds more than two blocks.
+    Clusters above ``block_rows`` members or ``BLOCK_SHINGLES`` shingles are compared
+    as pairs of blocks, so no task holds more than two blocks.
     """
     found = materialize(signatures(docs, shingle_words, min_percent), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
@@ -256,7 +258,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, min_perce
     smallest = F.min("node").over(W.partitionBy("key"))
     candidates = component_labels(rows.select(F.col("node").alias("a"), F.coalesce("head", smallest).alias("b")))
 
-    counts = candidates.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    counts = candidates.join(classes.select("node", "n_shingles"), "node").groupBy("component").agg(blocks.alias("blocks"))
     members = candidates.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     texts = X.mark_possible(docs.select(F.col("doc_id").alias("node"), "text"), members.select("node"), "node").where("possible")
     sets = _with_sets(texts.join(members, "node"), shingle_words)
