@@ -140,8 +140,10 @@ def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = keys[1:] != keys[:-1]
         head = node[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else node
         own = X.as_signed(X.mix(keys.view(np.uint64) + X.mix(node.astype(np.int64).view(np.uint64))))
+        # Rows of one document side by side take far less room in the shuffle.
+        back = np.argsort(node, kind="stable")
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(new, keys, own)), pa.array(node), pa.array(head, mask=new)], ["key", "node", "head"]
+            [pa.array(np.where(new, keys, own)[back]), pa.array(node[back]), pa.array(head[back], mask=new[back])], ["key", "node", "head"]
         )
 
 
@@ -252,8 +254,11 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, min_perce
     """
     found = materialize(signatures(docs, shingle_words, min_percent), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
-    nodes = classes.join(found.select("doc_id", "keys", *same_set).withColumnRenamed("doc_id", "node"), ["node", *same_set]).select("node", "keys")
+    filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
+    # Few sets have copies. Their table is stored, so that Spark knows its size and need not shuffle all keys to leave copies out.
+    copied = materialize(classes.where("members > 1").select(*same_set, "node"), "copied-sets")
+    nodes = filled.join(copied, same_set, "left").where("node IS NULL OR node = doc_id").select(F.col("doc_id").alias("node"), "keys")
     rows = nodes.mapInArrow(_group_rows, "key bigint, node bigint, head bigint")
     smallest = F.min("node").over(W.partitionBy("key"))
     candidates = component_labels(rows.select(F.col("node").alias("a"), F.coalesce("head", smallest).alias("b")))
