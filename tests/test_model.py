@@ -233,6 +233,32 @@ def test_distributed_growth_down_to_the_depth_limit(spark):
     )
 
 
+def test_large_training_sets_are_stored_once_and_handed_on_in_bounded_parts(spark, monkeypatch):
+    stored = []
+    keep = Fo.materialize
+    monkeypatch.setattr(Fo, "materialize", lambda df, label: stored.append((label, keep(df, label))) or stored[-1][1])
+    monkeypatch.setattr(Fo, "HANDED_ROWS", 500)
+    monkeypatch.setattr(Fo, "CUT_ROWS", 1)
+    rng = np.random.default_rng(10)
+    # Equal rows and a heavy tail, so that trees are lopsided and many nodes hold equal rows.
+    data = pd.DataFrame({"a": np.floor(rng.exponential(size=300) ** 4), "b": rng.integers(0, 3, 300).astype(float), "tx_id": rng.permutation(10**12 + np.arange(300))})
+    df = spark.createDataFrame(data).repartition(7)
+    spread, psi = Fo.fit_forest(df, ["a", "b"], trees=5, seed=2, max_group_rows=30)
+    local, _ = Fo.fit_forest(df, ["a", "b"], trees=5, seed=2)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, local.collect()))
+    assert [label for label, _ in stored] == ["training-rows"] + ["subtrees"] * 3
+    assert stored[0][1].count() == 300
+
+
+def test_sample_cuts_are_the_last_sampled_rows(spark):
+    tx = np.random.default_rng(4).permutation(5000) - 2500
+    df = spark.createDataFrame(pd.DataFrame({"tx_id": tx}))
+    for psi in (1, 3, 4000, 5000):
+        for tree_id, (key, last) in enumerate(Fo.sample_cuts(df, 3, psi, 9, most=20)):
+            chosen = tx[Fo.select_sample(tx, 9, tree_id, psi)][-1]
+            assert (key, last) == (Fo.sample_keys(9, tree_id, np.array([chosen]))[0], chosen)
+
+
 def test_scaler_does_not_depend_on_partitioning(spark, data_dir):
     train = Fe.model_features(spark.read.parquet(f"{data_dir}/sf0.01/payments.parquet"))
     assert Fe.fit_scaler(train.repartition(3)) == Fe.fit_scaler(train.repartition(13, "tx_id"))
