@@ -480,6 +480,19 @@ def update_transactions(spark: SparkSession, root: str) -> DataFrame:
     return updated
 
 
+def fraud_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "fraud_outcomes", S.FRAUD_OUTCOMES)
+
+
+def record_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Record every fraud verdict in (a copy of) the transactions table that holds the arrived payments; returns it."""
+    folder = work_folder(spark, "verdicts")
+    table = _copy_table(spark, root, "payments", folder)
+    J.merge_into_transactions(incoming(spark, root), table)
+    labelled, _ = J.record_verdicts(fraud_outcomes(spark, root), table, f"{folder}/verdicts.parquet")
+    return labelled
+
+
 def screen_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Append to (a copy of) the rule alert table every alert that arriving payments cause; returns the appended rows."""
     path = _copy_table(spark, root, "rule_alerts", work_folder(spark, "screening"))
@@ -494,8 +507,7 @@ def baseline_deviations(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_detection_quality(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall of the stream's alerts against fraud verdicts, per arrival day."""
-    outcomes = read_table(spark, root, "fraud_outcomes", S.FRAUD_OUTCOMES)
-    return Ar.stream_detection_quality(incoming(spark, root), score_stream(spark, root), outcomes)
+    return Ar.stream_detection_quality(incoming(spark, root), score_stream(spark, root), fraud_outcomes(spark, root))
 
 
 def backfill_model_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from paywatch.plans.training import ModelSettings, train_and_score
 from paywatch.session import materialize
 from paywatch.sources.csv import load_report, read_payment_files
 from paywatch.sources.model_store import load_model
-from paywatch.sources.tables import replace_table, table_exists
+from paywatch.sources.tables import current_version, open_table, replace_table, table_exists, update_table
 
 log = logging.getLogger(__name__)
 
@@ -217,29 +217,68 @@ def ingest_payments(spark: SparkSession, files: str, table_path: str) -> tuple[D
     most of the table.
     """
     rows = read_payment_files(spark, files).sortWithinPartitions("step", "tx_id")
-    table = replace_table(rows, table_path)
-    table = spark.read.schema(S.TRANSACTIONS).parquet(table_path)
+    table = replace_table(rows, table_path, key="tx_id")
     report = load_report(table)
     log.info("ingested %s rows from %s", report["rows"], files)
     return table, report
 
 
-def update_transactions(spark: SparkSession, files: str, table_path: str) -> tuple[DataFrame, dict]:
+def update_transactions(
+    spark: SparkSession, files: str, table_path: str, verdicts_path: str | None = None
+) -> tuple[DataFrame, dict]:
     """Bring landed files of arrived payments into the transactions table, each payment once.
 
     Arrivals carry ``received_at`` and no fraud labels yet; further columns
     are kept as text.  A file that lacks another payment column stops the
-    job and leaves the table as it was.  Reports rows read and rows added.
+    job and leaves the table as it was.  Only data files that hold delivered
+    payments are written anew.  With ``verdicts_path``, verdicts that waited for
+    these payments are recorded.  Reports rows read and rows added.
     """
     labels = ("isFraud", "isFlaggedFraud")
     schema = StructType([*S.TRANSACTIONS.fields, *[f for f in S.INCOMING.fields if f.name not in S.TRANSACTIONS.names]])
     arrivals = read_payment_files(spark, files, schema, key=None, optional=(*labels, "source_file"), keep_extra=True)
-    table = spark.read.parquet(table_path)
-    before = table.count()
-    updated = replace_table(A.merge_arrivals(table, arrivals), table_path)
-    report = {"rows_read": arrivals.count(), "rows_added": updated.count() - before}
-    log.info("updated transactions from %s: %s", files, report)
-    return updated, report
+    return merge_into_transactions(materialize(arrivals, "arrivals"), table_path, verdicts_path)
+
+
+def merge_into_transactions(arrivals: DataFrame, table_path: str, verdicts_path: str | None = None) -> tuple[DataFrame, dict]:
+    """Bring arrived payments into the transactions table, as :func:`update_transactions` does with files."""
+    updated, changes = update_table(table_path, arrivals, A.merge_arrivals, "tx_id")
+    if verdicts_path and table_exists(arrivals.sparkSession, verdicts_path):
+        known = open_table(arrivals.sparkSession, verdicts_path).join(arrivals.select("tx_id").distinct(), "tx_id", "left_semi")
+        updated, _ = update_table(table_path, materialize(known, "waiting-verdicts"), A.label_payments, "tx_id")
+    log.info("updated transactions: %s", changes)
+    return updated, {"rows_read": arrivals.count(), "rows_added": changes["rows_added"]}
+
+
+def record_verdicts(outcomes: DataFrame, table_path: str, verdicts_path: str) -> tuple[DataFrame, dict]:
+    """Write fraud verdicts into the transactions table; returns it and how many labels were set and changed.
+
+    The latest verdict per payment is kept in a table of its own, where those on
+    payments that haven't arrived wait for :func:`update_transactions`.  So verdicts
+    and payments may come in any order, and recording some again changes nothing.
+    Only data files with payments whose label or date changes are written anew.
+    """
+    spark = outcomes.sparkSession
+    delivered = materialize(A.latest_verdicts(outcomes), "verdicts")
+    if current_version(spark, verdicts_path) is None:
+        replace_table(delivered.limit(0), verdicts_path, key="tx_id")
+    verdicts, _ = update_table(verdicts_path, delivered, lambda known, new: A.latest_verdicts(known.unionByName(new)), "tx_id")
+    known = verdicts.join(delivered.select("tx_id"), "tx_id", "left_semi")
+    table = open_table(spark, table_path)
+    dated = F.col("decided_at") if "decided_at" in table.columns else F.lit(None).cast("timestamp")
+    now = table.select("tx_id", F.col("isFraud").alias("_label"), dated.alias("_date"), F.lit(True).alias("_there"))
+    compared = materialize(known.join(now, "tx_id", "left"), "compared-verdicts")
+    other_label = ~F.col("_label").eqNullSafe(F.col("isFraud"))
+    counts = compared.agg(
+        F.count_if(F.col("_there") & F.col("_label").isNull()).alias("labels_set"),
+        F.count_if(F.col("_there") & F.col("_label").isNotNull() & other_label).alias("labels_changed"),
+        F.count_if(F.col("_there").isNull()).alias("waiting"),
+    ).first()
+    changed = compared.filter(F.col("_there") & (other_label | ~F.col("_date").eqNullSafe(F.col("decided_at")))).select(verdicts.columns)
+    table, _ = update_table(table_path, changed, A.label_payments, "tx_id")
+    report = counts.asDict()
+    log.info("recorded verdicts: %s", report)
+    return table, report
 
 
 def run_monitoring(

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from paywatch.session import local_session
 
-TABLES = ("payments", "payments_incoming", "rule_alerts", "ml_scores", "ml_alerts", "rule_risk", "events")
+TABLES = ("payments", "payments_incoming", "fraud_outcomes", "rule_alerts", "ml_scores", "ml_alerts", "rule_risk", "events")
 
 
 @pytest.fixture(scope="session")

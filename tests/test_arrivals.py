@@ -17,6 +17,7 @@ from paywatch.operators.tracing import trace_fraud_money
 from paywatch.plans import catalog as C
 from paywatch.plans import jobs as J
 from paywatch.sources.csv import write_csv
+from paywatch.sources.tables import open_table
 
 from .conftest import duck, duck_rows, rows_of, sf_dir
 
@@ -26,6 +27,7 @@ from .conftest import duck, duck_rows, rows_of, sf_dir
     "query, sql",
     [
         (C.update_transactions, Ar.UPDATED_TRANSACTIONS_SQL),
+        (C.record_verdicts, Ar.RECORDED_VERDICTS_SQL),
         (C.baseline_deviations, Ar.BASELINE_DEVIATIONS_SQL),
         (C.model_drift, drift.MODEL_DRIFT_SQL),
     ],
@@ -64,7 +66,7 @@ def test_a_file_lacking_a_column_leaves_the_table_alone(spark, tmp_path):
     write_csv(arrived.drop("nameDest"), str(tmp_path / "bad"))
     with pytest.raises(ValueError, match="nameDest"):
         J.update_transactions(spark, str(tmp_path / "bad"), table)
-    assert spark.read.parquet(table).count() == 2
+    assert open_table(spark, table).count() == 2
 
 
 def test_screening_appends_only_what_the_arrivals_cause(spark, data_dir):

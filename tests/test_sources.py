@@ -8,6 +8,7 @@ from paywatch import schemas as S
 from paywatch.operators import scoring as Sc
 from paywatch.plans import jobs as J
 from paywatch.sources import csv as Csv
+from paywatch.sources.tables import open_table
 
 from .test_rule_boundaries import ROWS, boundary_payments
 
@@ -62,7 +63,7 @@ def test_bad_input_fails_and_leaves_the_table(spark, tmp_path):
         J.ingest_payments(spark, str(missing), table)
     with pytest.raises(Exception):
         J.ingest_payments(spark, str(tmp_path / "nowhere"), table)
-    assert spark.read.parquet(table).count() == 34
+    assert open_table(spark, table).count() == 34
 
 
 def test_append_twice_and_skip_existing(spark, tmp_path):
