@@ -31,6 +31,7 @@ from paywatch.session import materialize, work_folder
 from paywatch.sources.csv import export_csv, read_csv, write_csv
 from paywatch.sources.model_store import ForestModel, load_model, save_model
 from paywatch.sources.tables import read_table, table_exists
+from paywatch.streaming.detection import follow_detection
 from paywatch.streaming.scoring import land_files, read_stream_alerts
 from paywatch.streaming.scoring import score_stream as stream_scoring
 
@@ -406,8 +407,11 @@ def sampled_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def score_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Score arriving payments as their files land, with a stop and restart half way; returns the alert history."""
+def _scored_stream(spark: SparkSession, root: str) -> str:
+    """Score arriving payments as their files land, with a stop and restart half way.
+
+    Returns the folder that holds the landed files (``landing``) and the alert history (``alerts``).
+    """
     model = trained_model(spark, root)
     folder = work_folder(spark, "stream")
     arrivals = incoming(spark, root)
@@ -417,7 +421,12 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
     for wave in (arrivals.filter(F.col("source_file").isin(first)), arrivals.filter(~F.col("source_file").isin(first))):
         land_files(wave, landing)
         stream_scoring(spark, landing, model, output, checkpoint, AS_OF)
-    return read_stream_alerts(spark, output)
+    return folder
+
+
+def score_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score arriving payments as their files land, with a stop and restart half way; returns the alert history."""
+    return read_stream_alerts(spark, f"{_scored_stream(spark, root)}/alerts")
 
 
 def run_monitoring(spark: SparkSession, root: str) -> DataFrame:
@@ -506,8 +515,17 @@ def baseline_deviations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_detection_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Precision and recall of the stream's alerts against fraud verdicts, per arrival day."""
-    return Ar.stream_detection_quality(incoming(spark, root), score_stream(spark, root), fraud_outcomes(spark, root))
+    """Precision and recall of the stream's alerts per arrival day, followed as verdicts come in later."""
+    folder = _scored_stream(spark, root)
+    outcomes = fraud_outcomes(spark, root)
+    # The second delivery comes after a stop; a payment's verdicts may be in both.
+    first = F.pmod(F.xxhash64("outcome_id"), F.lit(2)) == 0
+    for wave in (outcomes.filter(first), outcomes.filter(~first)):
+        wave.write.mode("append").parquet(f"{folder}/outcomes")
+        judged = follow_detection(
+            spark, f"{folder}/landing", f"{folder}/alerts", f"{folder}/outcomes", f"{folder}/judged", f"{folder}/judging"
+        )
+    return Ar.detection_quality(judged)
 
 
 def backfill_model_alerts(spark: SparkSession, root: str) -> DataFrame:

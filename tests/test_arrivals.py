@@ -183,7 +183,7 @@ def test_stream_quality_counts_each_payment_once(spark):
     outcomes = spark.sql("""
         SELECT outcome_id, tx_id, isFraud, timestamp_micros(at) AS decided_at
         FROM VALUES (1, 1, 0, 5), (2, 1, 1, 5), (3, 2, 1, 9), (4, 2, 1, 8), (5, 99, 1, 1) AS t(outcome_id, tx_id, isFraud, at)""")
-    got = [tuple(r)[1:] for r in Ar.stream_detection_quality(feed, alerts, outcomes).orderBy("arrival_day").collect()]
+    got = [tuple(r)[1:] for r in Ar.detection_quality(Ar.judged_payments(feed, alerts, outcomes)).orderBy("arrival_day").collect()]
     assert got == [(3, 2, 2, 1, 1, 1.0, 0.5), (1, 0, 0, 0, 0, None, None)]
 
 
