@@ -504,8 +504,11 @@ def record_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def screen_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Append to (a copy of) the rule alert table every alert that arriving payments cause; returns the appended rows."""
-    path = _copy_table(spark, root, "rule_alerts", work_folder(spark, "screening"))
-    appended, _ = J.screen_arrivals(payments(spark, root), incoming(spark, root), path, AS_OF)
+    folder = work_folder(spark, "screening")
+    alerts, table = (_copy_table(spark, root, name, folder) for name in ("rule_alerts", "payments"))
+    J.start_screening(spark, table, f"{folder}/results.parquet")
+    J.merge_into_transactions(incoming(spark, root), table)
+    appended, _ = J.screen_new_payments(spark, table, f"{folder}/results.parquet", alerts, AS_OF)
     return appended
 
 

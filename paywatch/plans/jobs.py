@@ -20,11 +20,14 @@ from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
 from paywatch.operators import rules as R
 from paywatch.operators import scoring as Sc
+from paywatch.operators import screening as Sg
 from paywatch.plans.training import ModelSettings, train_and_score
 from paywatch.session import materialize
 from paywatch.sources.csv import load_report, read_payment_files
 from paywatch.sources.model_store import load_model
-from paywatch.sources.tables import current_version, open_table, replace_table, table_exists, update_table
+from paywatch.sources.tables import (
+    changed_rows, current_version, keyed_version, open_table, replace_table, rows_with_keys, table_exists, update_table, version_of,
+)
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +109,42 @@ def screen_arrivals(
     return _append_alerts(R.alerts_of_hits(hits, as_of, limit=None), alerts_path, as_of, bounded=False)
 
 
+def start_screening(spark: SparkSession, table_path: str, results_path: str, settings: R.RuleSettings = R.RuleSettings()) -> None:
+    """Store what the rules need to remember of the transactions table, for :func:`screen_new_payments`.
+
+    This is the one pass over the whole history.  Alerts it already justifies are not written.
+    """
+    version = keyed_version(spark, table_path, "tx_id")
+    results = Sg.partial_results(open_table(spark, table_path), settings)
+    replace_table(
+        results.repartitionByRange("sender").sortWithinPartitions("sender"), results_path, "sender", {"screened": version.number, "settings": repr(settings)}
+    )
+
+
+def screen_new_payments(
+    spark: SparkSession, table_path: str, results_path: str, alerts_path: str, as_of: dt.date | str, settings: R.RuleSettings = R.RuleSettings()
+) -> tuple[DataFrame, dict]:
+    """Append every alert caused by payments that came into the transactions table since the last screening.
+
+    Only data files written since then and the stored results of their senders are
+    read, not the history.  Other thresholds than those of :func:`start_screening`
+    are an error.  A run that fails after its alerts were appended appends them again.
+    """
+    held = current_version(spark, results_path)
+    if held is None or held.notes["settings"] != repr(settings):
+        raise ValueError(f"{results_path} holds no results for these rule settings; run start_screening first")
+    now = current_version(spark, table_path)
+    removed, added = changed_rows(spark, table_path, version_of(spark, table_path, held.notes["screened"]), now)
+    change = materialize(Sg.difference(*(Sg.partial_results(rows, settings) for rows in (removed, added))), "changed-results")
+    senders = change.select("sender").distinct()
+    before = materialize(rows_with_keys(spark, results_path, held, senders), "results-before")
+    hits = Sg.new_hits(before, change, removed, added, settings)
+    appended = _append_alerts(R.alerts_of_hits(hits, as_of, limit=None), alerts_path, as_of, bounded=False)
+    notes = held.notes | {"screened": now.number}
+    update_table(results_path, change, lambda old, new: Sg.combine(old.unionByName(new)), "sender", notes)
+    return appended
+
+
 def build_customer_baselines(tx: DataFrame, path: str) -> tuple[DataFrame, dict]:
     """Replace the customer baselines table; reports the number of customers profiled."""
     table = replace_table(Pr.customer_baselines(tx), path)

@@ -32,12 +32,13 @@ from pyspark.sql import types as T
 
 
 class Version(NamedTuple):
-    """A state of a table: its number, the folder with its file list, its schema and key column."""
+    """A state of a table: its number, the folder with its file list, its schema, key column and the writer's notes."""
 
     number: int
     files: str
     schema: T.StructType
     key: str | None
+    notes: dict
 
 
 def table_path(root: str, name: str) -> str:
@@ -79,8 +80,13 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     number = max((s.getPath().getName() for s in fs.listStatus(folder)), default=None)
     if number is None:
         return None
-    stored = json.loads(spark.read.text(f"{path}/_current/{number}", wholetext=True).first()[0])
-    return Version(int(number), stored["files"], T.StructType.fromJson(stored["schema"]), stored["key"])
+    return version_of(spark, path, int(number))
+
+
+def version_of(spark: SparkSession, path: str, number: int) -> Version:
+    """An earlier version of a table."""
+    stored = json.loads(spark.read.text(f"{path}/_current/{number:012d}", wholetext=True).first()[0])
+    return Version(number, stored["files"], T.StructType.fromJson(stored["schema"]), stored["key"], stored["notes"])
 
 
 def _file_list(spark: SparkSession, path: str, version: Version) -> DataFrame:
@@ -112,7 +118,9 @@ def _described(spark: SparkSession, path: str, folder: str, schema: T.StructType
     )
 
 
-def _publish(spark: SparkSession, path: str, before: Version | None, files: DataFrame, schema: T.StructType, key: str | None) -> None:
+def _publish(
+    spark: SparkSession, path: str, before: Version | None, files: DataFrame, schema: T.StructType, key: str | None, notes: dict | None = None
+) -> None:
     """Store a file list and make it the table's current version."""
     name = f"_files/{uuid.uuid4().hex}"
     files.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{name}")
@@ -120,22 +128,22 @@ def _publish(spark: SparkSession, path: str, before: Version | None, files: Data
     fs, hpath = _fs(spark, f"{path}/_current/{number:012d}")
     # Fails if another writer has taken the number.
     out = fs.create(hpath, False)
-    out.write(json.dumps({"files": name, "schema": schema.jsonValue(), "key": key}).encode())
+    out.write(json.dumps({"files": name, "schema": schema.jsonValue(), "key": key, "notes": notes or {}}).encode())
     out.close()
 
 
-def replace_table(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str, key: str | None = None, notes: dict | None = None) -> DataFrame:
     """Make ``df`` the whole content of a table, as a new version, and return it read back.
 
     ``key`` names the column by which :func:`update_table` will look for rows.  An
-    empty input leaves an empty table with the schema.  A plain Parquet folder at
+    empty input leaves an empty table with the schema.  ``notes`` are kept with the version.  A plain Parquet folder at
     ``path`` keeps its files, which are no longer part of the table.
     """
     spark = df.sparkSession
     before = current_version(spark, path)
     data = f"_data/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{path}/{data}")
-    _publish(spark, path, before, _described(spark, path, data, df.schema, key), df.schema, key)
+    _publish(spark, path, before, _described(spark, path, data, df.schema, key), df.schema, key, notes)
     return open_table(spark, path)
 
 
@@ -168,7 +176,35 @@ def files_with_keys(spark: SparkSession, path: str, version: Version, keys: Data
     return [f for f in possible if f.rsplit("/", 1)[-1] in names]
 
 
-def update_table(path: str, delivery: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], key: str) -> tuple[DataFrame, dict]:
+def rows_with_keys(spark: SparkSession, path: str, version: Version, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys`` (one column), read only from files that can hold them."""
+    rows = _read_files(spark, path, version.schema, files_with_keys(spark, path, version, keys))
+    return rows.join(keys.toDF(version.key), version.key, "left_semi").select(rows.columns)
+
+
+def keyed_version(spark: SparkSession, path: str, key: str) -> Version:
+    """The current version of a table, with the ranges of ``key`` per file; a plain Parquet folder is taken over as the first one."""
+    version = current_version(spark, path)
+    if version is None or version.key != key:
+        schema = open_table(spark, path).schema
+        files = _described(spark, path, "", schema, key) if version is None else _redescribed(spark, path, version, key)
+        _publish(spark, path, version, files, schema, key, version.notes if version else None)
+        version = current_version(spark, path)
+    return version
+
+
+def changed_rows(spark: SparkSession, path: str, since: Version, now: Version) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that ``now`` no longer has, and of those that it has and ``since`` hadn't.
+
+    Rows that were only written again are in both.
+    """
+    old, new = ({r.file for r in _file_list(spark, path, v).select("file").collect()} for v in (since, now))
+    return _read_files(spark, path, now.schema, sorted(old - new)), _read_files(spark, path, now.schema, sorted(new - old))
+
+
+def update_table(
+    path: str, delivery: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], key: str, notes: dict | None = None
+) -> tuple[DataFrame, dict]:
     """Bring a delivery into a table, rewriting only the files that hold its keys.
 
     ``merge`` takes the rows of those files and the delivery, and returns the rows
@@ -178,12 +214,7 @@ def update_table(path: str, delivery: DataFrame, merge: Callable[[DataFrame, Dat
     table, and how many rows were added and files rewritten and kept.
     """
     spark = delivery.sparkSession
-    before = current_version(spark, path)
-    if before is None or before.key != key:
-        schema = open_table(spark, path).schema
-        files = _described(spark, path, "", schema, key) if before is None else _redescribed(spark, path, before, key)
-        _publish(spark, path, before, files, schema, key)
-        before = current_version(spark, path)
+    before = keyed_version(spark, path, key)
     touched = files_with_keys(spark, path, before, delivery.select(key))
     merged = merge(_read_files(spark, path, before.schema, touched), delivery)
     data = f"_data/{uuid.uuid4().hex}"
@@ -191,7 +222,7 @@ def update_table(path: str, delivery: DataFrame, merge: Callable[[DataFrame, Dat
     merged.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(f"{path}/{data}")
     old = _file_list(spark, path, before)
     kept = old.filter(~F.col("file").isin(touched)) if touched else old
-    _publish(spark, path, before, kept.unionByName(_described(spark, path, data, merged.schema, key)), merged.schema, key)
+    _publish(spark, path, before, kept.unionByName(_described(spark, path, data, merged.schema, key)), merged.schema, key, notes or before.notes)
     after = _file_list(spark, path, current_version(spark, path))
     rows = [files.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0] for files in (after, old)]
     return open_table(spark, path), {"rows_added": rows[0] - rows[1], "files_rewritten": len(touched), "files_kept": kept.count()}
