@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paywatch import schemas as S
 from paywatch.functions.money import cents, from_cents
 from paywatch.operators import rules as R
-from paywatch.operators.arrivals import HIT_KEYS
+from paywatch.operators.arrivals import hits_beyond
 
 KEYS = {"part": "string", "sender": "string", "step": "int", "tx_id": "bigint", "recipient": "string", "amount": "double"}
 # Payments, those with an amount, and their money in cents.
@@ -102,9 +102,4 @@ def new_hits(
     was, now = hits_of(before, settings), hits_of(combine(before.unionByName(change)), settings)
     if S.ROUND_AMOUNT in settings.rules:
         was[S.ROUND_AMOUNT], now[S.ROUND_AMOUNT] = (R.round_amount_hits(tx, settings.round_unit, settings.round_min_amount) for tx in (removed, added))
-
-    def only_new(rule: str) -> DataFrame:
-        same = [F.col(f"n.{k}").eqNullSafe(F.col(f"w.{k}")) for k in HIT_KEYS[rule]]
-        return now[rule].alias("n").join(was[rule].alias("w"), same, "left_anti")
-
-    return {rule: only_new(rule) for rule in S.RULE_ORDER if rule in settings.rules}
+    return {rule: hits_beyond(rule, now[rule], was[rule]) for rule in S.RULE_ORDER if rule in settings.rules}

@@ -12,6 +12,7 @@ import csv
 import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ _NULL_MARK = "\u0000"
 # Spaces around values are data (``'CASH_OUT '`` is not ``'CASH_OUT'``): never trim them.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WRITE = {"header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", **_KEEP_SPACES}
-_READ = {
+READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -45,7 +46,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by :func:`write_csv`, with a declared schema."""
-    return spark.read.options(**_READ).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def export_csv(df: DataFrame, folder: str, name: str, as_of: dt.date | str) -> str:
@@ -63,18 +64,17 @@ def _checked_cast(name: str, dtype: T.DataType):
     return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value).cast(dtype).alias(name)
 
 
-def _file_header(spark: SparkSession, file: str) -> tuple[str, tuple[str, ...]]:
-    """A file's path as Spark reads it, and the column names in its first line (none if it is empty)."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-    stream = path.getFileSystem(conf).open(path)
-    try:
-        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
-        lines = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        first = jvm.java.io.BufferedReader(lines).readLine()
-    finally:
-        stream.close()
-    return path.toString(), tuple(next(csv.reader([first]))) if first else ()
+def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names in their first line, read by one Spark job; empty files are left out."""
+    begun = spark.read.text(path).filter("_metadata.file_block_start = 0")
+    lines = begun.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    # One row per file.
+    for row in first.orderBy("file_path").toLocalIterator():
+        if line := row.line.lstrip("\ufeff").rstrip("\r"):
+            by_header.setdefault(tuple(next(csv.reader([line]))), []).append(unquote(row.file_path))
+    return by_header
 
 
 def read_payment_files(
@@ -99,12 +99,8 @@ def read_payment_files(
     """
     # Payment lines never span lines, so the files are read splittable
     # (multi-line parsing would put each whole file in one task).
-    reader = spark.read.options(**_READ).option("multiLine", "false").option("inferSchema", "false")
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in reader.csv(path).inputFiles():
-        name, header = _file_header(spark, file)
-        if header:
-            by_header.setdefault(header, []).append(name)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", "false").option("inferSchema", "false")
+    by_header = file_headers(spark, path)
     required = [f.name for f in schema.fields if f.name != key and f.name not in optional]
     for header, files in by_header.items():
         if missing := [c for c in required if c not in header]:
