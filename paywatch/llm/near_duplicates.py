@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from paywatch.llm import texts as X
 from paywatch.llm.components import component_labels
@@ -24,6 +23,10 @@ from paywatch.session import materialize
 
 BLOCK_ROWS = 4000
 BLOCK_SHINGLES = 4_000_000
+# Group keys that one task sorts.
+BUCKET_KEYS = 4_000_000
+# Sets with copies whose table is small enough for every task.
+BROADCAST_SETS = 500_000
 
 
 def shingle_sets(column: pa.Array, size: int, hasher: X.SegmentHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -79,7 +82,9 @@ def range_groups(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         content = np.add.reduceat(spread, cut)
         label = place[cut] + band[row[cut]].astype(np.uint64) * np.uint64(1 << 32)
         filled = np.bincount(row[cut], minlength=len(sizes))
-        keep = band[row[cut]] >= 1
+        # Among the first ``differ + 1`` filled ranges of either set, one is the same in both.
+        number = np.arange(len(cut)) - (np.cumsum(filled) - filled)[row[cut]]
+        keep = (band[row[cut]] >= 1) & (number <= differ[np.maximum(band, 0)][row[cut]])
         keys.append(X.mix(content + X.mix(label + np.uint64(1)))[keep])
         rows.append(row[cut][keep])
         sparse = used[filled[used] <= differ[band[used]]]
@@ -124,27 +129,60 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return X.with_columns(docs.select("doc_id", "text"), columns, worker).drop("text")
 
 
-def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per group key and document.
+def _first_of_each(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place, whether it is the first (by node) of its key, and which node is."""
+    order = np.lexsort((nodes, keys))
+    begins = np.ones(len(keys), bool)
+    begins[1:] = keys[order][1:] != keys[order][:-1]
+    first, head = np.empty_like(begins), np.empty_like(nodes)
+    first[order] = begins
+    head[order] = nodes[order][np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
+    return first, head
 
-    Documents of one batch that share a key are linked here, to the smallest;
-    only that one goes on under the key, the others under keys of their own.
+
+def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    return pa.table({"a": a[a != b], "b": b[a != b]}).group_by(["a", "b"]).aggregate([])
+
+
+def shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
+    """Links ``a``, ``b`` from every ``node`` to the smallest one with the same entry in ``keys``.
+
+    Keys travel packed, a row per batch and bucket.  Where several sets of a batch
+    have a key, only one goes on under it and the others are linked to it at once,
+    so that a very common key adds one entry per batch.
     """
-    for batch in batches:
-        lists = batch.column("keys")
-        keys = lists.flatten().to_numpy(zero_copy_only=False)
-        node = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
-        order = np.lexsort((node, keys))
-        keys, node = keys[order], node[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        head = node[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else node
-        own = X.as_signed(X.mix(keys.view(np.uint64) + X.mix(node.astype(np.int64).view(np.uint64))))
-        # Rows of one document side by side take far less room in the shuffle.
-        back = np.argsort(node, kind="stable")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(new, keys, own)[back]), pa.array(node[back]), pa.array(head[back], mask=new[back])], ["key", "node", "head"]
-        )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("keys")
+            keys = lists.flatten().to_numpy(zero_copy_only=False)
+            nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
+            first, head = _first_of_each(keys, nodes)
+            done = _links(nodes[~first], head[~first])
+            keys, nodes = keys[first], nodes[first]
+            bucket = (keys.view(np.uint64) >> np.uint64(32)).astype(np.int64) * buckets >> 32
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
+            packed = [[x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (keys, nodes)]
+            own = bucket[order[cuts[:-1]]].tolist()
+            if done.num_rows:
+                # Finished links need no key.
+                own.append(int(done["a"][0].as_py()) % buckets)
+                packed[0].append(None)
+                packed[1].append(np.concatenate([done["a"].to_numpy(), done["b"].to_numpy()]).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)], ["bucket", "keys", "nodes"])
+
+    def unpack(table: pa.Table) -> pa.Table:
+        rows = list(zip(table["keys"].to_pylist(), table["nodes"].to_pylist()))
+        join = lambda parts: np.frombuffer(b"".join(parts), np.int64)
+        keys, nodes = join([k for k, _ in rows if k is not None]), join([n for k, n in rows if k is not None])
+        _, head = _first_of_each(keys, nodes)
+        done = [np.frombuffer(n, np.int64).reshape(2, -1) for k, n in rows if k is None]
+        a, b = (np.concatenate([x, *(d[i] for d in done)]) for i, x in enumerate((nodes, head)))
+        return _links(a, b)
+
+    packed = sets.select(F.col("node").cast("bigint").alias("node"), "keys").mapInArrow(pack, "bucket bigint, keys binary, nodes binary")
+    return packed.groupBy("bucket").applyInArrow(unpack, "a bigint, b bigint")
 
 
 def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -252,31 +290,33 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, min_perce
     Clusters above ``block_rows`` members or ``BLOCK_SHINGLES`` shingles are compared
     as pairs of blocks, so no task holds more than two blocks.
     """
-    found = materialize(signatures(docs, shingle_words, min_percent), "signatures")
+    signed = signatures(docs, shingle_words, min_percent)
+    found = materialize(signed.drop("keys"), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
-    filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
-    # Few sets have copies. Their table is stored, so that Spark knows its size and need not shuffle all keys to leave copies out.
+    classes = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
     copied = materialize(classes.where("members > 1").select(*same_set, "node"), "copied-sets")
-    nodes = filled.join(copied, same_set, "left").where("node IS NULL OR node = doc_id").select(F.col("doc_id").alias("node"), "keys")
-    rows = nodes.mapInArrow(_group_rows, "key bigint, node bigint, head bigint")
-    smallest = F.min("node").over(W.partitionBy("key"))
-    candidates = component_labels(rows.select(F.col("node").alias("a"), F.coalesce("head", smallest).alias("b")))
+    if copied.count() <= BROADCAST_SETS:
+        copied = F.broadcast(copied)
+    # Keys are worked out anew rather than stored: they take as much room as the texts.
+    nodes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").join(copied, same_set, "left").where("node IS NULL OR node = doc_id")
+    shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
+    # All but the smallest sets have fewer keys than shingles.
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shingles // BUCKET_KEYS))
+    candidates = component_labels(shared_keys(nodes.select(F.col("doc_id").alias("node"), "keys"), buckets))
 
     blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     counts = candidates.join(classes.select("node", "n_shingles"), "node").groupBy("component").agg(blocks.alias("blocks"))
     members = candidates.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     texts = X.mark_possible(docs.select(F.col("doc_id").alias("node"), "text"), members.select("node"), "node").where("possible")
     sets = _with_sets(texts.join(members, "node"), shingle_words)
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.xxhash64("component", F.least("block", other), F.greatest("block", other)),
-    )
+    # A pair of blocks covers what lies within each, so only a single block is compared with itself.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    pairs = F.transform(others, lambda other: F.xxhash64("component", F.least("block", other), F.greatest("block", other)))
     work = sets.select("node", "shingles", F.explode(pairs).alias("task")).repartition("task").sortWithinPartitions("task")
     linked = component_labels(work.mapInArrow(_verify(min_percent), "a bigint, b bigint"))
 
     own = classes.join(linked, "node", "left").select(*same_set, F.coalesce("component", "node").alias("class_component"))
-    return found.drop("keys").join(own, same_set, "left").select(
+    return found.join(own, same_set, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id")).alias("component_id"),
     )
