@@ -24,9 +24,7 @@ from paywatch.session import materialize
 BLOCK_ROWS = 4000
 BLOCK_SHINGLES = 4_000_000
 # Group keys that one task sorts.
-BUCKET_KEYS = 4_000_000
-# Sets with copies whose table is small enough for every task.
-BROADCAST_SETS = 500_000
+BUCKET_KEYS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, size: int, hasher: X.SegmentHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -97,35 +95,30 @@ def range_groups(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return keys[order], rows[order]
 
 
-def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of distinct shingles, a 128-bit hash of the set, and its group keys."""
+def signatures(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: number of distinct shingles and a 128-bit hash of the set."""
 
     def worker():
         hasher = X.SegmentHasher(fold_case=True)
 
         def compute(batch: pa.RecordBatch) -> dict:
-            n, hashes, keys, counts = [], ([], []), [], []
+            n, hashes = [], ([], [])
             for _, values, bounds in shingle_sets(batch.column("text"), size, hasher):
                 n.append(np.diff(bounds))
                 for k, part in enumerate(hashes):
                     total = np.zeros(len(values) + 1, np.uint64)
                     np.cumsum(X.mix(values + X.salt(k + 1)), out=total[1:])
                     part.append(total[bounds[1:]] - total[bounds[:-1]])
-                key, row = range_groups(values, bounds, percent)
-                keys.append(key)
-                counts.append(np.bincount(row, minlength=len(bounds) - 1))
             join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-            ends = np.concatenate([[0], np.cumsum(join(counts, np.int64))]).astype(np.int32)
             return {
                 "n_shingles": pa.array(join(n, np.int64)),
                 "set_a": pa.array(X.as_signed(join(hashes[0], np.uint64))),
                 "set_b": pa.array(X.as_signed(join(hashes[1], np.uint64))),
-                "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(X.as_signed(join(keys, np.uint64)))),
             }
 
         return compute
 
-    columns = {"n_shingles": "bigint", "set_a": "bigint", "set_b": "bigint", "keys": "array<bigint>"}
+    columns = {"n_shingles": "bigint", "set_a": "bigint", "set_b": "bigint"}
     return X.with_columns(docs.select("doc_id", "text"), columns, worker).drop("text")
 
 
@@ -144,23 +137,26 @@ def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
     return pa.table({"a": a[a != b], "b": b[a != b]}).group_by(["a", "b"]).aggregate([])
 
 
-def shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
-    """Links ``a``, ``b`` from every ``node`` to the smallest one with the same entry in ``keys``.
+def shared_keys(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Links ``a``, ``b`` from every ``doc_id`` to the smallest one that shares a group key with it.
 
-    Keys travel packed, a row per batch and bucket.  Where several sets of a batch
-    have a key, only one goes on under it and the others are linked to it at once,
-    so that a very common key adds one entry per batch.
+    Keys travel packed, a row per batch and bucket.  Where several documents of a
+    batch have a key, only one goes on under it and the others are linked to it at
+    once, so that a very common key adds one entry per batch.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = X.SegmentHasher(fold_case=True)
         for batch in batches:
-            lists = batch.column("keys")
-            keys = lists.flatten().to_numpy(zero_copy_only=False)
-            nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
+            ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            for at, values, bounds in shingle_sets(batch.column("text"), size, hasher):
+                own, row = range_groups(values, bounds, percent)
+                parts.append((own, ids[row + at]))
+            keys, nodes = (np.concatenate(p) for p in zip(*parts))
             first, head = _first_of_each(keys, nodes)
             done = _links(nodes[~first], head[~first])
             keys, nodes = keys[first], nodes[first]
-            bucket = (keys.view(np.uint64) >> np.uint64(32)).astype(np.int64) * buckets >> 32
+            bucket = (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
             order = np.argsort(bucket, kind="stable")
             cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
             packed = [[x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (keys, nodes)]
@@ -181,7 +177,8 @@ def shared_keys(sets: DataFrame, buckets: int) -> DataFrame:
         a, b = (np.concatenate([x, *(d[i] for d in done)]) for i, x in enumerate((nodes, head)))
         return _links(a, b)
 
-    packed = sets.select(F.col("node").cast("bigint").alias("node"), "keys").mapInArrow(pack, "bucket bigint, keys binary, nodes binary")
+    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    packed = named.mapInArrow(pack, "bucket bigint, keys binary, nodes binary")
     return packed.groupBy("bucket").applyInArrow(unpack, "a bigint, b bigint")
 
 
@@ -290,23 +287,18 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, min_perce
     Clusters above ``block_rows`` members or ``BLOCK_SHINGLES`` shingles are compared
     as pairs of blocks, so no task holds more than two blocks.
     """
-    signed = signatures(docs, shingle_words, min_percent)
-    found = materialize(signed.drop("keys"), "signatures")
+    found = materialize(signatures(docs, shingle_words), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
-    copied = materialize(classes.where("members > 1").select(*same_set, "node"), "copied-sets")
-    if copied.count() <= BROADCAST_SETS:
-        copied = F.broadcast(copied)
-    # Keys are worked out anew rather than stored: they take as much room as the texts.
-    nodes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").join(copied, same_set, "left").where("node IS NULL OR node = doc_id")
+    classes = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
     shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
     # All but the smallest sets have fewer keys than shingles.
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shingles // BUCKET_KEYS))
-    candidates = component_labels(shared_keys(nodes.select(F.col("doc_id").alias("node"), "keys"), buckets))
-
+    linked = component_labels(shared_keys(docs, shingle_words, min_percent, buckets))
+    # Of documents with equal sets, one is compared with the others.
+    candidates = materialize(linked.join(classes.select("node", "n_shingles"), "node"), "candidates")
     blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    counts = candidates.join(classes.select("node", "n_shingles"), "node").groupBy("component").agg(blocks.alias("blocks"))
-    members = candidates.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    counts = candidates.groupBy("component").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 1").drop("members")
+    members = candidates.drop("n_shingles").join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     texts = X.mark_possible(docs.select(F.col("doc_id").alias("node"), "text"), members.select("node"), "node").where("possible")
     sets = _with_sets(texts.join(members, "node"), shingle_words)
     # A pair of blocks covers what lies within each, so only a single block is compared with itself.
