@@ -140,14 +140,14 @@ def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
 def shared_keys(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Links ``a``, ``b`` from every ``doc_id`` to the smallest one that shares a group key with it.
 
-    Keys travel packed, a row per batch and bucket.  Where several documents of a
-    batch have a key, only one goes on under it and the others are linked to it at
-    once, so that a very common key adds one entry per batch.
+    Keys travel packed, a row per slice and bucket.  Where several documents of a
+    slice have a key, only one goes on under it and the others are linked to it at
+    once, so that a very common key adds one entry per slice.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = X.SegmentHasher(fold_case=True)
-        for batch in batches:
+        for batch in X.in_slices(batches):
             ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for at, values, bounds in shingle_sets(batch.column("text"), size, hasher):
                 own, row = range_groups(values, bounds, percent)
