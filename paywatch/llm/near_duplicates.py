@@ -23,13 +23,15 @@ from paywatch.session import materialize
 
 BLOCK_ROWS = 4000
 BLOCK_SHINGLES = 4_000_000
+# Text hashed at a time; its arrays take some fifty times as much.
+HASHED_BYTES = 1 << 18
 # Group keys that one task sorts.
 BUCKET_KEYS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, size: int, hasher: X.SegmentHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each slice of texts: its first row, the sorted distinct shingles of all rows, and the bounds per row."""
-    for at, to, data, offsets in X.slices(column):
+    for at, to, data, offsets in X.slices(column, HASHED_BYTES):
         starts, ends, first = X.words(data, offsets)
         values, row, _ = X.shingles(hasher.hashes(hasher.sums(data), starts, ends), first, size)
         order = np.lexsort((values, row))
