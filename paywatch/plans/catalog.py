@@ -512,6 +512,16 @@ def screen_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return appended
 
 
+def refresh_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Customer baselines after the arriving payments came in, from stored summaries of the history."""
+    folder = work_folder(spark, "baselines")
+    table = _copy_table(spark, root, "payments", folder)
+    J.start_baselines(spark, table, f"{folder}/summaries.parquet")
+    J.merge_into_transactions(incoming(spark, root), table)
+    baselines, _ = J.refresh_baselines(spark, table, f"{folder}/summaries.parquet")
+    return baselines
+
+
 def baseline_deviations(spark: SparkSession, root: str) -> DataFrame:
     """What is unusual about each arriving payment for its sender: amount, type and recipient."""
     return Ar.baseline_deviations(payments(spark, root), incoming(spark, root))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from paywatch import schemas as S
 from paywatch.operators import arrivals as A
+from paywatch.operators import baselines as Bl
 from paywatch.operators import profiles as Pr
 from paywatch.operators import reports as P
 from paywatch.operators import rules as R
@@ -153,6 +154,42 @@ def build_customer_baselines(tx: DataFrame, path: str) -> tuple[DataFrame, dict]
     return table, report
 
 
+def start_baselines(spark: SparkSession, table_path: str, summaries_path: str) -> DataFrame:
+    """Store summaries of the whole transactions table, for :func:`refresh_baselines`; returns the customer baselines."""
+    version = keyed_version(spark, table_path, "tx_id")
+    summaries = Bl.summarize(open_table(spark, table_path)).repartitionByRange("sender").sortWithinPartitions("sender")
+    return Bl.baselines_of(replace_table(summaries, summaries_path, "sender", {"summarized": version.number}))
+
+
+def refresh_baselines(spark: SparkSession, table_path: str, summaries_path: str) -> tuple[DataFrame, dict]:
+    """Bring the summaries up to the transactions table as it is now; returns the baselines of all customers.
+
+    Only data files written since the last call are read.  The rest of the history is
+    read just for senders whose largest or smallest payment was replaced by another.
+    A run that fails leaves the summaries as they were.  Reports how many senders
+    changed, and how many of them were read again.
+    """
+    held = current_version(spark, summaries_path)
+    if held is None:
+        raise ValueError(f"{summaries_path} holds no summaries; run start_baselines first")
+    now = current_version(spark, table_path)
+    removed, added = changed_rows(spark, table_path, version_of(spark, table_path, held.notes["summarized"]), now)
+    changes = materialize(Bl.summary_changes(removed, added), "summary-changes")
+    before = rows_with_keys(spark, summaries_path, held, changes.select("sender").distinct())
+    after = materialize(Bl.changed_summaries(before, changes), "changed-summaries")
+    lost = after.filter("lost").select("sender").distinct()
+    report = {"senders_changed": after.select("sender").distinct().count(), "senders_read_again": lost.count()}
+    after = after.drop("lost")
+    if report["senders_read_again"]:
+        tx = open_table(spark, table_path).withColumn("sender", F.coalesce("nameOrig", F.lit(Bl.NO_SENDER)))
+        again = Bl.summarize(tx.join(lost, "sender", "left_semi").drop("sender"))
+        after = materialize(after.join(lost, "sender", "left_anti").unionByName(again), "summaries")
+    replace = lambda old, new: old.join(new.select("sender").distinct(), "sender", "left_anti").unionByName(new).filter("payments > 0")
+    summaries, _ = update_table(summaries_path, after, replace, "sender", {"summarized": now.number})
+    log.info("baselines: %s", report)
+    return Bl.baselines_of(summaries), report
+
+
 def write_scored_alerts(rule_alerts: DataFrame, rule_risk: DataFrame, path: str) -> DataFrame:
     """Write the scored alert table the service reads and return it."""
     return replace_table(P.scored_alerts(rule_alerts, rule_risk), path)
