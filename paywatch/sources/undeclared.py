@@ -8,6 +8,7 @@ counts, and no value is lost or changed by the choice.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,23 @@ def has_type(value: Column, name: str) -> Column:
     return F.when(value.isNotNull(), fits)
 
 
+def files_with_broken_lines(spark: SparkSession, path: str) -> set[str]:
+    """The files under ``path`` in which a line may be only a part of a record, because a quoted field goes on after it."""
+    line = F.regexp_replace("value", r"\r$", "")
+    # Without doubled quotes and then without whole quoted fields, no quote is left in a line that is a record.
+    rest = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), r'(^|,)"[^"]*"(?=,|$)', "$1")
+    # Lines of blanks alone are values here, but would be left out of a file read line by line.
+    broken = rest.contains('"') | line.contains("\r") | line.rlike(r"^[\x00-\x20]+$")
+    found = spark.read.text(path, lineSep="\n").where(broken).select("_metadata.file_path").distinct()
+    return {unquote(row.file_path) for row in found.toLocalIterator()}
+
+
 def read_as_text(spark: SparkSession, path: str) -> DataFrame:
     """All columns of headed files as text, by name; empty fields are null, as are columns that a file lacks.
 
     Fields may hold separators, quotes and line breaks.  Columns come in the order in
-    which the files, by path, name them.  No file with a header is an error.
+    which the files, by path, name them.  No file with a header is an error.  Several
+    tasks share a large file, unless a field in it holds a line break.
     """
     by_header = file_headers(spark, path)
     names = list(dict.fromkeys(name for header in by_header for name in header))
@@ -50,10 +63,13 @@ def read_as_text(spark: SparkSession, path: str) -> DataFrame:
     for header in [*by_header, names]:
         if len({name.lower() for name in header}) < len(header):
             raise ValueError(f"column names must differ in more than case: {header}")
-    parts = []
-    for header, files in by_header.items():
+    broken, parts = files_with_broken_lines(spark, path), []
+    alike = [(h, whole, [f for f in files if (f in broken) == whole]) for h, files in by_header.items() for whole in (False, True)]
+    for header, whole, files in alike:
+        if not files:
+            continue
         schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-        rows = spark.read.options(**READ_OPTIONS).schema(schema).csv(files)
+        rows = spark.read.options(**READ_OPTIONS).option("multiLine", whole).schema(schema).csv(files)
         parts.append(rows.select(*[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) if n in header else F.lit(None).cast("string").alias(n) for n in names]))
     return reduce(DataFrame.unionByName, parts)
 

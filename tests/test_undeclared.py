@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paywatch.sources import undeclared as U
+from paywatch.sources.csv import write_csv
 from paywatch.sources.tables import open_table
 
 VALUES = {
@@ -46,3 +47,19 @@ def test_one_odd_value_in_the_last_line_counts(spark, tmp_path):
     with pytest.raises(ValueError, match="differ"):
         U.load_undeclared(spark, str(files), str(tmp_path / "t"))
     assert open_table(spark, str(tmp_path / "t")).count() == 4
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path):
+    plain = [(str(k), f'a "{k}", b' if k % 3 else '"', "x") for k in range(500)]
+    broken = [("500", "one\ntwo", "x"), ("501", 'even "quotes"\n"here"', "x"), ("502", " ", " ")]
+    for name, rows in (("plain", plain), ("broken", broken)):
+        write_csv(spark.createDataFrame(rows, "k string, a string, b string").coalesce(1), str(tmp_path / name))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        parts = {name: U.read_as_text(spark, str(tmp_path / name)) for name in ("plain", "broken")}
+        assert parts["plain"].rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, parts["plain"].collect())) == sorted(plain)
+        assert sorted(map(tuple, parts["broken"].collect())) == sorted(broken)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
