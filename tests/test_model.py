@@ -65,6 +65,20 @@ def test_scoring_in_tree_groups_equals_one_pass(spark, tmp_path):
     assert all(-1 <= v < 0 for v in one.values())
 
 
+def test_scoring_keeps_the_forest_out_of_the_driver(spark, monkeypatch):
+    nodes = spark.createDataFrame([(0, 1, 0, 0, 1.5, 4), (0, 2, 1, None, None, 3), (0, 3, 1, None, None, 1)], Fo.NODE_SCHEMA)
+    rows = spark.createDataFrame([(1, 1.0), (2, 2.0)], "tx_id bigint, x double")
+
+    def collected(df):
+        raise AssertionError("the nodes were collected")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(nodes), "toPandas", collected)
+        scored = Fo.raw_scores(rows, nodes, psi=4, features=["x"])
+    got = {r["tx_id"]: r["raw_score"] for r in scored.collect()}
+    assert got[2] < got[1] < 0
+
+
 def test_stream_scores_a_forest_in_parts_across_a_restart(spark, tmp_path):
     rng = np.random.default_rng(4)
     data = pd.DataFrame(rng.normal(size=(400, 2)), columns=["a", "b"])
@@ -89,7 +103,7 @@ def test_forest_pieces_stay_within_the_budget(spark):
     nodes, _ = Fo.fit_forest(spark.createDataFrame(data), ["a"], trees=2, max_samples=1.0, seed=1)
     nodes = spark.createDataFrame(nodes.toPandas(), Fo.NODE_SCHEMA)
     for budget in (1, 20, 10_000):
-        pieces = [p for p, _ in Fo.forest_pieces(nodes, budget)]
+        pieces = [p for _, p in Fo.forest_pieces(nodes, budget).toPandas().groupby("piece")]
         assert max(map(len, pieces)) <= budget
         assert sum(map(len, pieces)) == nodes.count()
 
