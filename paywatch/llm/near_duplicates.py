@@ -3,9 +3,11 @@
 Two documents link when their sets of shingles overlap by at least
 ``similarity`` (intersection over union).  Sets are ordered by shingle hash and
 cut into ranges, more of them than two linked sets can differ in elements, so
-linked documents agree on at least one whole range.  Documents with the same
-range content and size band form a group; groups that share documents merge
-into candidate clusters, and only then are members expanded and verified.
+linked documents agree on at least one whole range, and differ little in the
+ranges after it.  Documents with the same range content and size band form a
+group.  Those of a group that may also agree on the next ranges become
+candidates; their links merge into clusters, and only then are members expanded
+and verified.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,10 @@ BLOCK_SHINGLES = 4_000_000
 HASHED_BYTES = 1 << 18
 # Group keys that one task sorts.
 BUCKET_KEYS = 1_000_000
+# Ranges after a shared one that are sketched; of linked sets, some pair of sketches differs in no more bits.
+NEXT_RANGES = 8
+# Members of a group that are compared pair by pair; larger groups are searched.
+PAIRED_MEMBERS = 32
 
 
 def shingle_sets(column: pa.Array, size: int, hasher: X.SegmentHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -55,46 +62,77 @@ def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_groups(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Group keys of every set, with the set each belongs to.
+    """Group keys of every set, with the set each belongs to."""
+    keys, _, rows = sketched_groups(values, bounds, percent)
+    return keys, rows
+
+
+def sketched_groups(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group keys of every set, a sketch of what follows each range, and the set each belongs to.
 
     A set takes part in its own size band and in the one below.  Empty ranges
     give no key; where so many are empty that the others might all differ, the
     set joins one group kept for such sets in its band.
+
+    The ranges of a band form a ring.  A sketch has 64 bits and each element of
+    the next ``NEXT_RANGES`` ranges flips one, so two sketches differ in no more
+    bits than the sets differ in elements there.  Linked sets have fewer
+    differences and ranges empty in both than ranges.  So on the ring there is a
+    place from which every run of ranges has fewer of them than its length: they
+    share the range there, and their sketches differ in at most ``NEXT_RANGES`` bits.
     """
     sizes = np.diff(bounds)
     uppers, differ = size_bands(int(sizes.max(initial=0)), percent)
     own = np.searchsorted(uppers, sizes)
     spread = X.mix(values ^ np.uint64(0x5851F42D4C957F2D))
-    keys, rows = [], []
+    flips = np.uint64(1) << (spread & np.uint64(63))
+    whole = np.zeros(len(sizes), np.uint64)
+    whole[sizes > 0] = np.bitwise_xor.reduceat(flips, bounds[:-1][sizes > 0]) if len(values) else 0
+    keys, sketches, rows = [], [], []
     for down in (0, 1):
         band = own - down
         used = np.flatnonzero((band >= 1) & (sizes > 0))
         ranges = differ[np.maximum(band, 0)] + 1
         # Spare ranges for those that stay empty: one random set in a thousand has more of them.
-        ranges = (ranges + np.where(ranges > 1, 2 + ranges // 6, 0)).astype(np.uint64)
+        ranges = ranges + np.where(ranges > 1, 2 + ranges // 6, 0)
         row = np.repeat(np.arange(len(sizes)), sizes)
-        place = ((values >> np.uint64(32)) * ranges[row]) >> np.uint64(32)
+        place = ((values >> np.uint64(32)) * ranges.astype(np.uint64)[row]) >> np.uint64(32)
         cut = np.ones(len(values), bool)
         cut[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1])
         cut = np.flatnonzero(cut)
         if not len(cut):
             continue
         content = np.add.reduceat(spread, cut)
-        label = place[cut] + band[row[cut]].astype(np.uint64) * np.uint64(1 << 32)
-        filled = np.bincount(row[cut], minlength=len(sizes))
-        # Among the first ``differ + 1`` filled ranges of either set, one is the same in both.
-        number = np.arange(len(cut)) - (np.cumsum(filled) - filled)[row[cut]]
-        keep = (band[row[cut]] >= 1) & (number <= differ[np.maximum(band, 0)][row[cut]])
+        row, place = row[cut], place[cut]
+        label = place + band[row].astype(np.uint64) * np.uint64(1 << 32)
+        filled = np.bincount(row, minlength=len(sizes))
+        keep = band[row] >= 1
         keys.append(X.mix(content + X.mix(label + np.uint64(1)))[keep])
-        rows.append(row[cut][keep])
+        sketches.append(_next_ranges(np.bitwise_xor.reduceat(flips, cut), row, place.astype(np.int64), filled, ranges)[keep])
+        rows.append(row[keep])
         sparse = used[filled[used] <= differ[band[used]]]
         keys.append(X.mix(band[sparse].astype(np.uint64) + np.uint64(0xA5A5 << 40)))
+        # Small sets differ in so few elements that a sketch of the whole set tells them apart.
+        sketches.append(np.where(differ[band[sparse]] <= NEXT_RANGES, whole[sparse], np.uint64(0)))
         rows.append(sparse)
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys, rows = np.concatenate(keys), np.concatenate(rows)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    keys, sketches, rows = np.concatenate(keys), np.concatenate(sketches), np.concatenate(rows)
     order = np.argsort(rows, kind="stable")
-    return keys[order], rows[order]
+    return keys[order], sketches[order], rows[order]
+
+
+def _next_ranges(flips: np.ndarray, row: np.ndarray, place: np.ndarray, filled: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """For each filled range, the combined ``flips`` of the ``NEXT_RANGES`` ranges after it on its set's ring."""
+    upto = np.zeros(len(flips) + 1, np.uint64)
+    np.bitwise_xor.accumulate(flips, out=upto[1:])
+    at = row * (1 << 32) + place
+    last = place + np.minimum(NEXT_RANGES, ranges[row] - 1)
+    begin = (np.cumsum(filled) - filled)[row]
+    over = last - ranges[row]
+    straight = np.searchsorted(at, row * (1 << 32) + np.minimum(last, ranges[row] - 1), side="right")
+    around = np.where(over >= 0, np.searchsorted(at, row * (1 << 32) + over, side="right"), begin)
+    return upto[straight] ^ upto[1:] ^ upto[around] ^ upto[begin]
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -124,63 +162,94 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return X.with_columns(docs.select("doc_id", "text"), columns, worker).drop("text")
 
 
-def _first_of_each(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every place, whether it is the first (by node) of its key, and which node is."""
-    order = np.lexsort((nodes, keys))
+def _first_of_each(keys: np.ndarray, sketches: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that are the first (by node) of their key and sketch, in order of these, and for every place that node."""
+    order = np.lexsort((nodes, sketches, keys))
     begins = np.ones(len(keys), bool)
-    begins[1:] = keys[order][1:] != keys[order][:-1]
-    first, head = np.empty_like(begins), np.empty_like(nodes)
-    first[order] = begins
+    begins[1:] = (keys[order][1:] != keys[order][:-1]) | (sketches[order][1:] != sketches[order][:-1])
+    head = np.empty_like(nodes)
     head[order] = nodes[order][np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
-    return first, head
+    return order[begins], head
 
 
 def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
     return pa.table({"a": a[a != b], "b": b[a != b]}).group_by(["a", "b"]).aggregate([])
 
 
+def near_sketches(keys: np.ndarray, sketches: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all nodes of a key whose sketches differ in at most ``NEXT_RANGES`` bits; ``keys`` are sorted."""
+    start = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+    size = np.diff(np.append(start, len(keys)))
+    a, b = [nodes[:0]], [nodes[:0]]
+    left = np.repeat(np.where(size <= PAIRED_MEMBERS, start + size, 0), size)
+    at = np.arange(len(keys))
+    for step in range(1, PAIRED_MEMBERS):
+        at = at[at + step < left[at]]
+        near = at[np.bitwise_count(sketches[at] ^ sketches[at + step]) <= NEXT_RANGES]
+        a.append(nodes[near])
+        b.append(nodes[near + step])
+    for first, n in zip(start[size > PAIRED_MEMBERS], size[size > PAIRED_MEMBERS]):
+        # Each member found is compared only with those not yet reached, so near copies cost little.
+        sketch, node = sketches[first : first + n], nodes[first : first + n]
+        while len(node):
+            head, queue = node[0], [sketch[:1]]
+            sketch, node = sketch[1:], node[1:]
+            while queue and len(node):
+                found = queue.pop()
+                near = np.bitwise_count(sketch ^ found[-1]) <= NEXT_RANGES
+                if len(found) > 1:
+                    queue.append(found[:-1])
+                if near.any():
+                    a.append(node[near])
+                    b.append(np.full(len(a[-1]), head))
+                    queue.append(sketch[near])
+                    sketch, node = sketch[~near], node[~near]
+    return np.concatenate(a), np.concatenate(b)
+
+
 def shared_keys(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Links ``a``, ``b`` from every ``doc_id`` to the smallest one that shares a group key with it.
+    """Links ``a``, ``b`` that connect all documents which share a group key and have sketches near each other.
 
     Keys travel packed, a row per slice and bucket.  Where several documents of a
-    slice have a key, only one goes on under it and the others are linked to it at
-    once, so that a very common key adds one entry per slice.
+    slice have a key and sketch, only one goes on under it and the others are linked
+    to it at once, so that copies add one entry per slice.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = X.SegmentHasher(fold_case=True)
         for batch in X.in_slices(batches):
-            ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for at, values, bounds in shingle_sets(batch.column("text"), size, hasher):
-                own, row = range_groups(values, bounds, percent)
-                parts.append((own, ids[row + at]))
-            keys, nodes = (np.concatenate(p) for p in zip(*parts))
-            first, head = _first_of_each(keys, nodes)
-            done = _links(nodes[~first], head[~first])
-            keys, nodes = keys[first], nodes[first]
-            bucket = (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
-            packed = [[x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (keys, nodes)]
-            own = bucket[order[cuts[:-1]]].tolist()
+                own, sketches, row = sketched_groups(values, bounds, percent)
+                parts.append((own, sketches, ids[row + at]))
+            keys, sketches, nodes = (np.concatenate(p) for p in zip(*parts))
+            # In order of their keys, and so of their buckets.
+            order, head = _first_of_each(keys, sketches, nodes)
+            done = _links(nodes, head)
+            bucket = (keys[order] >> np.uint64(32)).astype(np.int64) * buckets >> 32
+            cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(order))
+            packed = [[x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (keys, sketches, nodes)]
+            own = bucket[cuts[:-1]].tolist()
             if done.num_rows:
                 # Finished links need no key.
                 own.append(int(done["a"][0].as_py()) % buckets)
-                packed[0].append(None)
-                packed[1].append(np.concatenate([done["a"].to_numpy(), done["b"].to_numpy()]).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)], ["bucket", "keys", "nodes"])
+                for column, links in zip(packed, (None, done["a"].to_numpy().tobytes(), done["b"].to_numpy().tobytes())):
+                    column.append(links)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)], ["bucket", "keys", "sketches", "nodes"]
+            )
 
     def unpack(table: pa.Table) -> pa.Table:
-        rows = list(zip(table["keys"].to_pylist(), table["nodes"].to_pylist()))
-        join = lambda parts: np.frombuffer(b"".join(parts), np.int64)
-        keys, nodes = join([k for k, _ in rows if k is not None]), join([n for k, n in rows if k is not None])
-        _, head = _first_of_each(keys, nodes)
-        done = [np.frombuffer(n, np.int64).reshape(2, -1) for k, n in rows if k is None]
-        a, b = (np.concatenate([x, *(d[i] for d in done)]) for i, x in enumerate((nodes, head)))
-        return _links(a, b)
+        open_, done = table.filter(pc.is_valid(table["keys"])), table.filter(pc.is_null(table["keys"]))
+        join = lambda column, kind: np.frombuffer(b"".join(column.to_pylist()), kind)
+        keys, sketches, nodes = (join(open_[c], kind) for c, kind in (("keys", np.uint64), ("sketches", np.uint64), ("nodes", np.int64)))
+        order, head = _first_of_each(keys, sketches, nodes)
+        a, b = near_sketches(keys[order], sketches[order], nodes[order])
+        return _links(np.concatenate([nodes, a, join(done["sketches"], np.int64)]), np.concatenate([head, b, join(done["nodes"], np.int64)]))
 
     named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    packed = named.mapInArrow(pack, "bucket bigint, keys binary, nodes binary")
+    packed = named.mapInArrow(pack, "bucket bigint, keys binary, sketches binary, nodes binary")
     return packed.groupBy("bucket").applyInArrow(unpack, "a bigint, b bigint")
 
 

@@ -53,6 +53,35 @@ def test_linked_sets_share_a_group_key():
             assert set(keys[row == 0]) & set(keys[row == 1])
 
 
+def test_texts_that_share_only_phrases_are_no_candidates(spark):
+    phrases = [prose(k, 9) for k in range(20)]
+    texts = [" ".join(f"{p} {prose(100 * i + k + 1000, 12)}" for k, p in enumerate(phrases)) for i in range(60)]
+    texts.append(edited(texts[7], 3, 1))
+    found = N.shared_keys(docs(spark, texts), 5, 80, 4).where("a <> b").distinct().collect()
+    assert {frozenset((r.a, r.b)) for r in found} == {frozenset((7, 60))}
+
+
+@pytest.mark.parametrize("members", [N.PAIRED_MEMBERS, 200])
+def test_near_sketches_connect_each_key(members):
+    random_ = np.random.default_rng(5)
+    # Chains of sketches, each a few bits from the one before.
+    flips = np.bitwise_or.reduce(np.uint64(1) << random_.integers(0, 64, (members, 6), dtype=np.uint64), axis=1)
+    flips[:: members // 4] = random_.integers(0, 2**64, len(flips[:: members // 4]), dtype=np.uint64)
+    sketches = np.tile(random_.permutation(np.bitwise_xor.accumulate(flips)), 2)
+    keys, nodes = np.repeat(np.array([3, 9], np.uint64), members), np.arange(2 * members)
+
+    def roots(pairs):
+        root = list(range(2 * members))
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            if low != high:
+                root = [low if r == high else r for r in root]
+        return root
+
+    near = (np.bitwise_count(sketches[:, None] ^ sketches) <= N.NEXT_RANGES) & (keys[:, None] == keys)
+    assert roots(zip(*N.near_sketches(keys, sketches, nodes))) == roots(np.argwhere(near))
+
+
 @pytest.mark.parametrize("budget", [R.BROADCAST_BYTES, 24 * 3])
 def test_repeated_lines(spark, budget):
     lines = [f"{k} this line is long enough to count as one, always" for k in range(12)]
