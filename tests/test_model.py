@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import pickle
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -156,6 +158,27 @@ def test_split_thresholds_lie_within_node_rows():
         members[2 * node_id + 1] = rows[x[rows, f] > thr]
 
 
+def test_growing_in_parts_gives_the_same_tree_in_little_memory():
+    rng = np.random.default_rng(6)
+    # A heavy tail, so that large nodes lose few rows with every split.
+    x = np.asfortranarray(np.round(rng.exponential(size=(300_000, 6)) ** 4, 2))
+    key = ["node_id"]
+    whole = Fo.grow_tree(x, 3, 5, Fo.depth_limit(len(x))).sort_values(key, ignore_index=True)
+    tracemalloc.start()
+    parts = []
+    for part in Fo.grow_in_parts(x, 3, 5, Fo.depth_limit(len(x)), part_rows=20_000):
+        parts.append(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes
+    pd.testing.assert_frame_equal(pd.concat(parts).sort_values(key, ignore_index=True), whole)
+
+
+def test_partly_grown_trees_can_be_read_without_the_package():
+    nodes = pd.DataFrame({"tree_id": [0, 1], "node_id": [1, 1], "feature": [Fo.READY, Fo.LEAF], "threshold": [0.0, 0.0]})
+    assert b"paywatch" not in pickle.dumps(Fo.part_trees(nodes, 2))
+
+
 def test_too_few_rows_is_an_error(spark):
     df = spark.createDataFrame([(1, 1.0)], "tx_id bigint, a double")
     with pytest.raises(ValueError):
