@@ -81,6 +81,22 @@ def test_scoring_keeps_the_forest_out_of_the_driver(spark, monkeypatch):
     assert got[2] < got[1] < 0
 
 
+def test_growing_keeps_the_training_rows_out_of_the_driver(spark, monkeypatch):
+    # The second payment comes twice, in different partitions.
+    rows = spark.createDataFrame([(3, 9.0), (2, 5.0), (1, 1.0), (2, 5.0)], "tx_id bigint, x double").repartition(3)
+
+    def collected(df):
+        raise AssertionError("the training rows were collected")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "toPandas", collected)
+        nodes, psi = Fo.fit_forest(rows, ["x"], trees=2, max_samples=1.0, seed=1)
+    expected = pd.concat([Fo.grow_tree(np.array([[1.0], [5.0], [5.0], [9.0]]), t, 1, Fo.depth_limit(psi)) for t in (0, 1)])
+    got = nodes.toPandas().sort_values(["tree_id", "node_id"])
+    assert got[["tree_id", "node_id", "n_rows"]].to_numpy().tolist() == expected[["tree_id", "node_id", "n_rows"]].to_numpy().tolist()
+    assert np.array_equal(got["threshold"].fillna(0.0), expected["threshold"])
+
+
 def test_stream_scores_a_forest_in_parts_across_a_restart(spark, tmp_path):
     rng = np.random.default_rng(4)
     data = pd.DataFrame(rng.normal(size=(400, 2)), columns=["a", "b"])
